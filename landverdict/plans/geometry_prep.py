@@ -123,8 +123,7 @@ REFERENCE_COLUMNS = [
 def embargo_geometries(embargo_register: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Embargo outlines: the WKT polygon, else a disc around a valid reported point.
 
-    Each staged embargo gets a row id (``embargo_key``) so spatial joins can
-    bring its shape back by key.
+    ``embargo_key`` (the staged row id) lets spatial joins bring a shape back by key.
     """
     staged = S.stage_embargoes(embargo_register).filter(
         F.col("geometry_wkt").isNotNull() | (F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
@@ -142,16 +141,8 @@ def embargo_geometries(embargo_register: DataFrame, params: Params = DEFAULT) ->
         "g",
         F.when(F.col("geom_source") == "POLYGON", F.col("g")).when(F.col("geom_source") == "POINT_BUFFER", disc),
     )
-    key = F.sha2(
-        F.concat_ws(
-            "\u0001",
-            *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in
-              ("tax_id", "embargo_date", "longitude", "latitude", "geometry_wkt", "file_hash", "ingested_at")],
-        ),
-        256,
-    )
     return shaped.select(
-        key.alias("embargo_key"),
+        "embargo_key",
         "tax_id",
         "embargo_date",
         "is_active_embargo",

@@ -220,7 +220,10 @@ def stage_embargoes(embargo_register: DataFrame, state: str = "MT") -> DataFrame
     src = embargo_register.filter(F.col("uf") == state)
     keys = ["num_longitude_tad", "num_latitude_tad", "dat_embargo", "geom_area_embargada"]
     latest = latest_per_key(src, keys)
+    # the dedup key identifies a staged embargo; kept as a stable row id
+    row_key = F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys])), 256)
     return latest.select(
+        row_key.alias("embargo_key"),
         clean_tax_id("cpf_cnpj_embargado", ".-/,").alias("tax_id"),
         F.col("uf").alias("state"),
         F.col("municipio").alias("city"),
