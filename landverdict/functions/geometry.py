@@ -53,6 +53,15 @@ GEOMETRY = StructType(
     ]
 )
 
+def _once(udf):
+    """Evaluate a costly UDF exactly once where it is placed.
+
+    Flagged non-deterministic, the optimizer neither copies it into a
+    pushed-down filter nor inlines it twice when projections collapse.
+    """
+    return udf.asNondeterministic()
+
+
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 _PT = rf"{_NUM}(?:\s+{_NUM}){{1,3}}"
 _RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
@@ -149,6 +158,9 @@ def _parse_wkt_udf(wkt: pd.Series) -> pd.DataFrame:
     return _frame(rows)
 
 
+_parse_wkt_udf = _once(_parse_wkt_udf)
+
+
 def parse_wkt(wkt: Column) -> Column:
     """WKT text column to the geometry struct (null text gives a null struct)."""
     return _parse_wkt_udf(wkt)
@@ -168,6 +180,9 @@ def intersection_area_ha(ax: pd.Series, ay: pd.Series, ae: pd.Series, bx: pd.Ser
     return pd.Series(out)
 
 
+intersection_area_ha = _once(intersection_area_ha)
+
+
 @pandas_udf(BooleanType())
 def geometries_intersect(ax: pd.Series, ay: pd.Series, ae: pd.Series, bx: pd.Series, by: pd.Series, be: pd.Series) -> pd.Series:
     """Closed intersection test (touching counts), per row."""
@@ -180,6 +195,9 @@ def geometries_intersect(ax: pd.Series, ay: pd.Series, ae: pd.Series, bx: pd.Ser
     )
 
 
+geometries_intersect = _once(geometries_intersect)
+
+
 @pandas_udf(DoubleType())
 def point_distance_m(xs: pd.Series, ys: pd.Series, ends: pd.Series, px: pd.Series, py: pd.Series) -> pd.Series:
     """Metres from a point to a filled geometry, 0 inside."""
@@ -189,6 +207,9 @@ def point_distance_m(xs: pd.Series, ys: pd.Series, ends: pd.Series, px: pd.Serie
     return pd.Series(out)
 
 
+point_distance_m = _once(point_distance_m)
+
+
 @pandas_udf(BooleanType())
 def point_strictly_inside(xs: pd.Series, ys: pd.Series, ends: pd.Series, px: pd.Series, py: pd.Series) -> pd.Series:
     """Strict containment (boundary excluded) of a point in a filled geometry."""
@@ -198,6 +219,9 @@ def point_strictly_inside(xs: pd.Series, ys: pd.Series, ends: pd.Series, px: pd.
     )
 
 
+point_strictly_inside = _once(point_strictly_inside)
+
+
 @pandas_udf(GEOMETRY)
 def _disc_udf(lon: pd.Series, lat: pd.Series, radius: pd.Series) -> pd.DataFrame:
     rows = []
@@ -210,6 +234,9 @@ def _disc_udf(lon: pd.Series, lat: pd.Series, radius: pd.Series) -> pd.DataFrame
     return _frame(rows)
 
 
+_disc_udf = _once(_disc_udf)
+
+
 def disc_geometry(lon: Column, lat: Column, radius_m: float) -> Column:
     """A 32-sided polygon approximating a disc of ``radius_m`` around a point."""
     return _disc_udf(lon, lat, F.lit(float(radius_m)))
@@ -227,6 +254,9 @@ def _simplify_udf(xs: pd.Series, ys: pd.Series, ends: pd.Series, tol: pd.Series)
     return _frame(rows)
 
 
+_simplify_udf = _once(_simplify_udf)
+
+
 def simplify_geometry(prefix: str, tolerance_m: float) -> Column:
     """Douglas-Peucker simplification of a geometry struct column by metres."""
     return _simplify_udf(F.col(f"{prefix}.xs"), F.col(f"{prefix}.ys"), F.col(f"{prefix}.ends"), F.lit(float(tolerance_m)))
@@ -265,6 +295,9 @@ def wkb_from_wkt(wkt: pd.Series) -> pd.Series:
     return pd.Series([wkt_to_wkb(t) for t in wkt], dtype="object")
 
 
+wkb_from_wkt = _once(wkb_from_wkt)
+
+
 def degrees_for_metres(metres: float, lat_abs_max: float = 85.0) -> tuple[float, float]:
     """(dlon, dlat) degrees covering ``metres`` at any latitude up to ``lat_abs_max``."""
     dlat = metres / K.EARTH_RADIUS_M / K.DEG

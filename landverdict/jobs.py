@@ -181,7 +181,7 @@ def certified_reference_match(spark: SparkSession, d: str) -> DataFrame:
 
 def alert_parcel_overlay(spark: SparkSession, d: str) -> DataFrame:
     P = Pipeline(spark, d)
-    alerts = O.alert_shapes_prepared(S.stage_alerts(P.landing.alert_shapes))
+    alerts = GP.alert_geometries(P.landing.alert_shapes)
     return O.alert_parcel_overlay(alerts, P.parcels, P.alert_crossings, P.p)
 
 

@@ -58,6 +58,18 @@ def grow_box(df: DataFrame, metres: float) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over ``spark.sql.shuffle.partitions`` tasks before a CPU-heavy UDF.
+
+    Candidate pairs are small rows whose cost is the exact kernel, so
+    size-based partition coalescing would otherwise pack them into a few
+    tasks; an explicit partition count is left alone by AQE and scales with
+    the cluster's own shuffle setting.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n)
+
+
 def _boxes(df: DataFrame, key: str, side: str) -> DataFrame:
     return df.select(
         F.col(key).alias(f"{side}_id"), *[F.col(c).alias(f"{side}_{c}") for c in BOX]
@@ -96,7 +108,7 @@ def candidate_pairs(
 def _with_shapes(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     ls = left.select(F.col(left_key).alias("l_id"), F.col("xs").alias("l_xs"), F.col("ys").alias("l_ys"), F.col("ends").alias("l_ends"))
     rs = right.select(F.col(right_key).alias("r_id"), F.col("xs").alias("r_xs"), F.col("ys").alias("r_ys"), F.col("ends").alias("r_ends"))
-    return pairs.join(ls, "l_id").join(rs, "r_id")
+    return spread(pairs.join(ls, "l_id").join(rs, "r_id"))
 
 
 def overlay_join(
@@ -173,7 +185,7 @@ def nearest_within(
     pairs = candidate_pairs(pts, shapes, point_key, shape_key, cell_deg, grow_right_m=max_m)
     rs = shapes.select(F.col(shape_key).alias("r_id"), "xs", "ys", "ends")
     lp = points.select(F.col(point_key).alias("l_id"), F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat"))
-    d = pairs.join(lp, "l_id").join(rs, "r_id").select(
+    d = spread(pairs.join(lp, "l_id").join(rs, "r_id")).select(
         "l_id", "r_id", G.point_distance_m("xs", "ys", "ends", "p_lon", "p_lat").alias("distance_m")
     )
     return d.filter(F.col("distance_m") <= max_m)
@@ -193,7 +205,7 @@ def points_in_shapes(
     pairs = candidate_pairs(pts, shapes, point_key, shape_key, cell_deg)
     rs = shapes.select(F.col(shape_key).alias("r_id"), "xs", "ys", "ends")
     lp = points.select(F.col(point_key).alias("l_id"), F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat"))
-    joined = pairs.join(lp, "l_id").join(rs, "r_id")
+    joined = spread(pairs.join(lp, "l_id").join(rs, "r_id"))
     return joined.filter(G.point_strictly_inside("xs", "ys", "ends", "p_lon", "p_lat")).select("l_id", "r_id")
 
 

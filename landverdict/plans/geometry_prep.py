@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..params import DEFAULT, RESERVE_RATE_AMAZON, RESERVE_RATE_CERRADO, RESERVE_RATE_OTHER, Params
-from ..operators.spatial import envelope_filter
+from ..operators.spatial import envelope_filter, spread
 from . import staging as S
 
 SHAPE = ["xs", "ys", "ends", "xmin", "ymin", "xmax", "ymax"]
 
 
 def with_geometry(df: DataFrame, wkt_col: str = "geometry_wkt") -> DataFrame:
-    """Add the parsed geometry struct ``g``."""
-    return df.withColumn("g", G.parse_wkt(F.col(wkt_col)))
+    """Add the parsed geometry struct ``g`` (rows spread first: parsing is CPU-bound)."""
+    return spread(df).withColumn("g", G.parse_wkt(F.col(wkt_col)))
 
 
 def _flat(df: DataFrame, keep: list) -> DataFrame:
@@ -29,6 +29,13 @@ def _flat(df: DataFrame, keep: list) -> DataFrame:
     )
 
 
+def alert_geometries(alert_shapes: DataFrame) -> DataFrame:
+    """Staged alerts (latest, dated) whose outline is polygonal with positive area, with shapes."""
+    latest = S.typed_alerts(alert_shapes).filter(F.col("detection_date").isNotNull())
+    parsed = with_geometry(latest).filter(F.col("g.polygonal") & (F.col("g.area_ha") > 0))
+    return parsed.select(*S.STAGED_ALERT_COLUMNS, *G.geometry_fields("g"))
+
+
 def parcel_geometries(parcel_register: DataFrame) -> DataFrame:
     """Staged parcels with a polygonal outline: shape arrays, area, centroid, box."""
     staged = S.stage_parcels(parcel_register)

@@ -178,11 +178,6 @@ def certified_reference_match(certs: DataFrame, references: DataFrame, p: Params
     )
 
 
-def alert_shapes_prepared(staged_alerts: DataFrame) -> DataFrame:
-    parsed = with_geometry(staged_alerts).filter(F.col("g.polygonal"))
-    return parsed.select("alert_id", *_shape_cols())
-
-
 def alert_parcel_overlay(alerts: DataFrame, parcels: DataFrame, crossings: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Alert × parcel intersection areas recomputed from outlines, beside the published figure."""
     hits = SP.overlay_join(alerts, parcels, "alert_id", "property_id", p.fine_cell_deg, 0.0)
@@ -199,7 +194,7 @@ def parcel_overlap_pairs(parcels: DataFrame, p: Params = DEFAULT) -> DataFrame:
     )
     shapes_l = parcels.select(F.col("property_id").alias("l_id"), F.col("xs").alias("l_xs"), F.col("ys").alias("l_ys"), F.col("ends").alias("l_ends"), F.col("geometry_area_ha").alias("l_area"))
     shapes_r = parcels.select(F.col("property_id").alias("r_id"), F.col("xs").alias("r_xs"), F.col("ys").alias("r_ys"), F.col("ends").alias("r_ends"), F.col("geometry_area_ha").alias("r_area"))
-    j = pairs.join(shapes_l, "l_id").join(shapes_r, "r_id")
+    j = SP.spread(pairs.join(shapes_l, "l_id").join(shapes_r, "r_id"))
     area = G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
     out = j.select("l_id", "r_id", area.alias("overlap_ha"), F.least("l_area", "r_area").alias("smaller")).filter(F.col("overlap_ha") > 0)
     return out.select(
@@ -235,7 +230,7 @@ def margin_zone_union_area(parcels: DataFrame, zones: DataFrame, p: Params = DEF
     hits = SP.overlay_join(parcels, zones, "property_id", "zone_key", p.fine_cell_deg, 0.0)
     zl = zones.select(F.col("zone_key").alias("r_id"), F.col("xs").alias("z_xs"), F.col("ys").alias("z_ys"), F.col("ends").alias("z_ends"))
     pl = parcels.select(F.col("property_id").alias("l_id"), F.col("xs").alias("p_xs"), F.col("ys").alias("p_ys"), F.col("ends").alias("p_ends"))
-    groups = hits.join(zl, "r_id").join(pl, "l_id")
+    groups = hits.join(zl, "r_id").join(pl, "l_id").repartition("l_id")
 
     def union_area(pdf):
         import pandas as pd

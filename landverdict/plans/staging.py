@@ -118,17 +118,16 @@ def typed_alerts(alert_shapes: DataFrame) -> DataFrame:
     return latest_per_key(df, ["alert_id"])
 
 
+STAGED_ALERT_COLUMNS = [
+    "alert_id", "alert_code", "detection_year", "detection_date", "alert_area_ha", "source", "biome", "geometry_wkt", "ingested_at",
+]
+
+
 def stage_alerts(alert_shapes: DataFrame) -> DataFrame:
     """Latest row per alert, dated and with a polygonal outline of positive area."""
-    from ..functions.geometry import parse_wkt
-
-    latest = typed_alerts(alert_shapes).filter(F.col("detection_date").isNotNull())
-    g = parse_wkt(F.col("geometry_wkt"))
-    return (
-        latest.withColumn("_g", g)
-        .filter(F.col("_g.polygonal") & (F.col("_g.area_ha") > 0))
-        .drop("_g")
-    )
+    from .geometry_prep import alert_geometries
+
+    return alert_geometries(alert_shapes).select(*STAGED_ALERT_COLUMNS)
 
 
 def typed_crossings(alert_crossings: DataFrame) -> DataFrame:
