@@ -3,14 +3,13 @@
 Catalyst has no spatial join: a bare box or distance predicate plans as a
 nested-loop join.  Every spatial join here is therefore
 
-1. explode each side's bounding box into the grid cells it covers
-   (keys and boxes only, no vertex arrays, so the shuffle stays lean),
+1. explode each side's bounding box into the grid cells it covers,
 2. equi-join on the cell id (hash join; AQE splits skewed cells),
 3. keep pairs whose boxes meet, and emit each pair once: only in the cell
    holding the corner (max xmin, max ymin) of the two boxes, which both
    boxes cover, so no extra ``distinct`` shuffle is needed,
-4. join the vertex arrays back by id and run the exact numpy kernel in
-   Arrow batches.
+4. carry the vertex arrays with each cell row and run the exact numpy
+   kernel in Arrow batches, spread evenly over tasks.
 
 Cell size is a parameter: fine cells for parcel-sized shapes, coarse cells
 when one side is biome-sized, so the exploded row count stays bounded by
@@ -19,8 +18,6 @@ when one side is biome-sized, so the exploded row count stays bounded by
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,45 +67,72 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
-def _boxes(df: DataFrame, key: str, side: str) -> DataFrame:
-    return df.select(
-        F.col(key).alias(f"{side}_id"), *[F.col(c).alias(f"{side}_{c}") for c in BOX]
-    ).filter(F.col(f"{side}_xmin").isNotNull() & ~F.isnan(f"{side}_xmin"))
+SHAPE = ("xs", "ys", "ends")
 
 
-def candidate_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    cell_deg: float,
-    grow_right_m: float = 0.0,
-) -> DataFrame:
-    """(l_id, r_id) pairs whose boxes meet (closed), each pair once.
+def _side(df: DataFrame, key: str, side: str, carry: tuple = ()) -> DataFrame:
+    cols = [F.col(key).alias(f"{side}_id")]
+    cols += [F.col(c).alias(f"{side}_{c}") for c in BOX]
+    cols += [F.col(c).alias(f"{side}_{c}") for c in carry]
+    return df.select(*cols).filter(F.col(f"{side}_xmin").isNotNull() & ~F.isnan(f"{side}_xmin"))
 
-    ``grow_right_m`` widens the right boxes first (distance joins).
-    """
-    l = _boxes(left, left_key, "l")
-    r = _boxes(grow_box(right, grow_right_m), right_key, "r")
+
+def _cell_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, cell_deg: float,
+               grow_right_m: float = 0.0, left_carry: tuple = (), right_carry: tuple = ()) -> DataFrame:
+    """Pairs whose boxes meet (closed), once each, carrying the requested columns."""
+    l = _side(left, left_key, "l", left_carry)
+    r = _side(grow_box(right, grow_right_m), right_key, "r", right_carry)
     lc = l.withColumn("cell", F.explode(cell_ids(*[F.col(f"l_{c}") for c in BOX], cell_deg)))
     rc = r.withColumn("cell", F.explode(cell_ids(*[F.col(f"r_{c}") for c in BOX], cell_deg)))
     px = F.greatest("l_xmin", "r_xmin")
     py = F.greatest("l_ymin", "r_ymin")
     ref_cell = F.floor(px / cell_deg) * F.lit(_Y_SPAN) + F.floor(py / cell_deg)
-    pairs = lc.join(rc, "cell").filter(
+    return lc.join(rc, "cell").filter(
         (F.col("l_xmin") <= F.col("r_xmax"))
         & (F.col("r_xmin") <= F.col("l_xmax"))
         & (F.col("l_ymin") <= F.col("r_ymax"))
         & (F.col("r_ymin") <= F.col("l_ymax"))
         & (ref_cell == F.col("cell"))
     )
-    return pairs.select("l_id", "r_id")
 
 
-def _with_shapes(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    ls = left.select(F.col(left_key).alias("l_id"), F.col("xs").alias("l_xs"), F.col("ys").alias("l_ys"), F.col("ends").alias("l_ends"))
-    rs = right.select(F.col(right_key).alias("r_id"), F.col("xs").alias("r_xs"), F.col("ys").alias("r_ys"), F.col("ends").alias("r_ends"))
-    return spread(pairs.join(ls, "l_id").join(rs, "r_id"))
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    cell_deg: float,
+    grow_right_m: float = 0.0,
+) -> DataFrame:
+    """(l_id, r_id) pairs whose boxes meet (closed), each pair once.
+
+    ``grow_right_m`` widens the right boxes first (distance joins).
+    """
+    return _cell_join(left, right, left_key, right_key, cell_deg, grow_right_m).select("l_id", "r_id")
+
+
+def shape_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    cell_deg: float,
+    left_extra: tuple = (),
+    right_extra: tuple = (),
+    exclude_self: bool = False,
+) -> DataFrame:
+    """Candidate pairs with both shapes (``l_xs``... ``r_ends``) carried through the cell join.
+
+    Shapes travel with their cell rows instead of being joined back by id:
+    one shuffle per side instead of three, at the price of repeating a
+    shape once per cell it covers (a few for parcel-sized shapes at fine
+    cells; biome-sized shapes use coarse cells).
+    """
+    pairs = _cell_join(left, right, left_key, right_key, cell_deg,
+                       left_carry=SHAPE + tuple(left_extra), right_carry=SHAPE + tuple(right_extra))
+    if exclude_self:
+        pairs = pairs.filter(F.col("l_id") != F.col("r_id"))
+    return spread(pairs)
 
 
 def overlay_join(
@@ -125,10 +149,7 @@ def overlay_join(
     Both sides need ``xs, ys, ends`` and the box columns.  With
     ``min_area_ha=None`` every candidate pair is returned with its area.
     """
-    pairs = candidate_pairs(left, right, left_key, right_key, cell_deg)
-    if exclude_self:
-        pairs = pairs.filter(F.col("l_id") != F.col("r_id"))
-    shaped = _with_shapes(pairs, left, right, left_key, right_key)
+    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, exclude_self=exclude_self)
     out = shaped.select(
         "l_id",
         "r_id",
@@ -149,10 +170,7 @@ def intersects_join(
     with_area: bool = False,
 ) -> DataFrame:
     """(l_id, r_id[, overlap_ha]) for shape pairs that intersect, touching included."""
-    pairs = candidate_pairs(left, right, left_key, right_key, cell_deg)
-    if exclude_self:
-        pairs = pairs.filter(F.col("l_id") != F.col("r_id"))
-    shaped = _with_shapes(pairs, left, right, left_key, right_key)
+    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, exclude_self=exclude_self)
     hit = G.geometries_intersect("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
     cols = [F.col("l_id"), F.col("r_id")]
     if with_area:
@@ -161,7 +179,7 @@ def intersects_join(
 
 
 def points_box(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Give points a degenerate box so they can enter ``candidate_pairs``."""
+    """Give points a degenerate box so they can enter a cell join."""
     return (
         points.withColumn("xmin", F.col(lon))
         .withColumn("xmax", F.col(lon))
@@ -170,6 +188,13 @@ def points_box(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFra
     )
 
 
+def _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=0.0):
+    pts = points_box(points.select(point_key, F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat")), "p_lon", "p_lat")
+    pairs = _cell_join(pts, shapes, point_key, shape_key, cell_deg, grow_right_m=grow_m,
+                       left_carry=("p_lon", "p_lat"), right_carry=SHAPE)
+    return spread(pairs)
+
+
 def nearest_within(
     points: DataFrame,
     shapes: DataFrame,
@@ -181,13 +206,8 @@ def nearest_within(
     lat: str = "lat",
 ) -> DataFrame:
     """(l_id, r_id, distance_m) for every shape within ``max_m`` of a point (0 inside)."""
-    pts = points_box(points.select(point_key, lon, lat), lon, lat)
-    pairs = candidate_pairs(pts, shapes, point_key, shape_key, cell_deg, grow_right_m=max_m)
-    rs = shapes.select(F.col(shape_key).alias("r_id"), "xs", "ys", "ends")
-    lp = points.select(F.col(point_key).alias("l_id"), F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat"))
-    d = spread(pairs.join(lp, "l_id").join(rs, "r_id")).select(
-        "l_id", "r_id", G.point_distance_m("xs", "ys", "ends", "p_lon", "p_lat").alias("distance_m")
-    )
+    pairs = _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=max_m)
+    d = pairs.select("l_id", "r_id", G.point_distance_m("r_xs", "r_ys", "r_ends", "l_p_lon", "l_p_lat").alias("distance_m"))
     return d.filter(F.col("distance_m") <= max_m)
 
 
@@ -201,12 +221,8 @@ def points_in_shapes(
     lat: str = "lat",
 ) -> DataFrame:
     """(l_id, r_id) for every shape strictly containing a point (boundary excluded)."""
-    pts = points_box(points.select(point_key, lon, lat), lon, lat)
-    pairs = candidate_pairs(pts, shapes, point_key, shape_key, cell_deg)
-    rs = shapes.select(F.col(shape_key).alias("r_id"), "xs", "ys", "ends")
-    lp = points.select(F.col(point_key).alias("l_id"), F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat"))
-    joined = spread(pairs.join(lp, "l_id").join(rs, "r_id"))
-    return joined.filter(G.point_strictly_inside("xs", "ys", "ends", "p_lon", "p_lat")).select("l_id", "r_id")
+    pairs = _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat)
+    return pairs.filter(G.point_strictly_inside("r_xs", "r_ys", "r_ends", "l_p_lon", "l_p_lat")).select("l_id", "r_id")
 
 
 def envelope_filter(shapes: DataFrame, envelope: tuple) -> DataFrame:
@@ -225,11 +241,3 @@ def envelope_filter(shapes: DataFrame, envelope: tuple) -> DataFrame:
     exact = G.geometries_intersect(F.col("xs"), F.col("ys"), F.col("ends"), env_xs, env_ys, env_ends)
     boxed = shapes.filter(box_meets)
     return boxed.filter(box_inside).unionByName(boxed.filter(~box_inside).filter(exact))
-
-
-def metres_to_degrees_lat(metres: float) -> float:
-    return metres / EARTH_RADIUS_M / DEG
-
-
-def cos_lat(lat_deg: float) -> float:
-    return math.cos(lat_deg * DEG)

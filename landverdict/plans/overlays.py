@@ -189,14 +189,13 @@ def alert_parcel_overlay(alerts: DataFrame, parcels: DataFrame, crossings: DataF
 
 def parcel_overlap_pairs(parcels: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Distinct parcel pairs (ordered by id) whose outlines share positive area."""
-    pairs = SP.candidate_pairs(parcels, parcels, "property_id", "property_id", p.fine_cell_deg).filter(
-        F.col("l_id") < F.col("r_id")
-    )
-    shapes_l = parcels.select(F.col("property_id").alias("l_id"), F.col("xs").alias("l_xs"), F.col("ys").alias("l_ys"), F.col("ends").alias("l_ends"), F.col("geometry_area_ha").alias("l_area"))
-    shapes_r = parcels.select(F.col("property_id").alias("r_id"), F.col("xs").alias("r_xs"), F.col("ys").alias("r_ys"), F.col("ends").alias("r_ends"), F.col("geometry_area_ha").alias("r_area"))
-    j = SP.spread(pairs.join(shapes_l, "l_id").join(shapes_r, "r_id"))
+    j = SP.shape_pairs(
+        parcels, parcels, "property_id", "property_id", p.fine_cell_deg,
+        left_extra=("geometry_area_ha",), right_extra=("geometry_area_ha",),
+    ).filter(F.col("l_id") < F.col("r_id"))
     area = G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
-    out = j.select("l_id", "r_id", area.alias("overlap_ha"), F.least("l_area", "r_area").alias("smaller")).filter(F.col("overlap_ha") > 0)
+    smaller = F.least("l_geometry_area_ha", "r_geometry_area_ha")
+    out = j.select("l_id", "r_id", area.alias("overlap_ha"), smaller.alias("smaller")).filter(F.col("overlap_ha") > 0)
     return out.select(
         F.col("l_id").alias("property_id"), F.col("r_id").alias("other_id"), "overlap_ha",
         (F.col("overlap_ha") / F.col("smaller")).alias("share_of_smaller"),
@@ -227,10 +226,13 @@ def margin_zone_union_area(parcels: DataFrame, zones: DataFrame, p: Params = DEF
     parcel's zones are then unioned by the slab sweep in ``applyInPandas``
     grouped by parcel - memory is bounded by one parcel's zones.
     """
-    hits = SP.overlay_join(parcels, zones, "property_id", "zone_key", p.fine_cell_deg, 0.0)
-    zl = zones.select(F.col("zone_key").alias("r_id"), F.col("xs").alias("z_xs"), F.col("ys").alias("z_ys"), F.col("ends").alias("z_ends"))
-    pl = parcels.select(F.col("property_id").alias("l_id"), F.col("xs").alias("p_xs"), F.col("ys").alias("p_ys"), F.col("ends").alias("p_ends"))
-    groups = hits.join(zl, "r_id").join(pl, "l_id").repartition("l_id")
+    pairs = SP.shape_pairs(parcels, zones, "property_id", "zone_key", p.fine_cell_deg)
+    area = G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
+    hits = pairs.withColumn("overlap_ha", area).filter(F.col("overlap_ha") > 0)
+    groups = hits.select(
+        "l_id", F.col("r_xs").alias("z_xs"), F.col("r_ys").alias("z_ys"), F.col("r_ends").alias("z_ends"),
+        F.col("l_xs").alias("p_xs"), F.col("l_ys").alias("p_ys"), F.col("l_ends").alias("p_ends"),
+    )
 
     def union_area(pdf):
         import pandas as pd
