@@ -88,12 +88,16 @@ def stage_land_certs(spark: SparkSession, d: str) -> DataFrame:
     return S.stage_land_certs(_landing(spark, d).land_certs)
 
 
-def stage_topography_incremental(spark: SparkSession, d: str) -> DataFrame:
-    return SAT.stage_topography_incremental(_landing(spark, d).topo_readings)
+def stage_topography_incremental(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Merge the landed readings into the persisted topography table (a new one unless ``target``)."""
+    table = VersionedTable(spark, target or fresh_folder(work_root(spark), "topography"))
+    return SAT.refresh_topography(_landing(spark, d).topo_readings, table)
 
 
-def stage_margin_vegetation_incremental(spark: SparkSession, d: str) -> DataFrame:
-    return SAT.stage_margin_vegetation_incremental(_landing(spark, d).margin_readings)
+def stage_margin_vegetation_incremental(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Merge the landed readings into the persisted margin table (a new one unless ``target``)."""
+    table = VersionedTable(spark, target or fresh_folder(work_root(spark), "margin-vegetation"))
+    return SAT.refresh_margin(_landing(spark, d).margin_readings, table)
 
 
 # geometry preparation

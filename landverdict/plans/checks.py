@@ -40,7 +40,7 @@ def dq_orphan_crossings(alert_crossings: DataFrame, parcel_register: DataFrame)
 def classify_geometry(df: DataFrame, wkt: str, source: str) -> DataFrame:
     g = G.parse_wkt(F.col(wkt))
     return (
-        df.filter(F.col(wkt).isNotNull())
+        SP.spread(df.filter(F.col(wkt).isNotNull()).select(wkt))
         .select(g.alias("g"))
         .filter(F.col("g.problem").isNotNull())
         .select(F.lit(source).alias("source"), F.col("g.problem").alias("problem"))
@@ -53,11 +53,11 @@ def dq_geometry_validity(
     """Per source: counts of unparseable, empty, non-polygonal and zero-area outlines."""
     latest_protected = latest_per_key(protected_areas, ["register", "area_code"])
     parts = [
-        classify_geometry(S.stage_parcels(parcel_register), "geometry_wkt", "parcels"),
-        classify_geometry(S.stage_land_certs(land_certs), "geometry_wkt", "land_certs"),
-        classify_geometry(S.stage_embargoes(embargo_register), "geometry_wkt", "embargoes"),
-        classify_geometry(S.typed_alerts(alert_shapes).filter(F.col("detection_date").isNotNull()), "geometry_wkt", "alerts"),
-        classify_geometry(S.stage_biomes(biome_shapes), "geometry_wkt", "biomes"),
+        classify_geometry(S.stage_parcels(parcel_register), "geometry_wkt", "stage_parcels"),
+        classify_geometry(S.stage_land_certs(land_certs), "geometry_wkt", "stage_land_certs"),
+        classify_geometry(S.stage_embargoes(embargo_register), "geometry_wkt", "stage_embargoes"),
+        classify_geometry(S.typed_alerts(alert_shapes), "geometry_wkt", "stage_alerts"),
+        classify_geometry(S.stage_biomes(biome_shapes), "geometry_wkt", "stage_biomes"),
         classify_geometry(latest_protected, "wkt", "protected_areas"),
     ]
     out = parts[0]

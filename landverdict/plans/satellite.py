@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import rules as R
 from ..params import DEFAULT, Params
 from ..sources.landing import SCHEMAS
-from ..streaming.incremental import merge_newer
+from ..streaming.incremental import VersionedTable, incremental_run, merge_newer
 from . import staging as S
 
 
@@ -38,6 +38,19 @@ def stage_topography_incremental(topo_readings: DataFrame, target: DataFrame | N
     return classify_topography(merged, p)
 
 
+def refresh_topography(topo_readings: DataFrame, table: VersionedTable, p: Params = DEFAULT) -> DataFrame:
+    """One incremental run: merge newer readings into the persisted table, return its classes."""
+    typed = S.typed_topography(topo_readings)
+    merged = incremental_run(table, typed, ["property_id"], "processed_at", tie_break=list(typed.columns[2:]))
+    return classify_topography(merged, p)
+
+
+def refresh_margin(margin_readings: DataFrame, table: VersionedTable, p: Params = DEFAULT) -> DataFrame:
+    typed = S.typed_margin(margin_readings)
+    merged = incremental_run(table, typed, ["property_id"], "processed_at", tie_break=list(typed.columns[2:]))
+    return classify_margin(merged, p)
+
+
 def classify_margin(latest: DataFrame, p: Params = DEFAULT) -> DataFrame:
     ndvi = F.col("app_ndvi_mean")
     return latest.select(
