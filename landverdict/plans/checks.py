@@ -105,6 +105,18 @@ def dq_name_match_explosion(bridge: DataFrame, params: Params = DEFAULT) -> Data
     )
 
 
+def dq_reserve_rate_matches_biome(reserve: DataFrame) -> DataFrame:
+    """Legal-reserve rows whose rate does not fit their biome."""
+    from .geometry_prep import reserve_rate
+
+    return reserve.filter(~F.col("legal_reserve_perc").eqNullSafe(reserve_rate("biome_name")))
+
+
+def dq_low_confidence_social(social: DataFrame) -> DataFrame:
+    """Labour matches feeding the verdict must be HIGH or MEDIUM confidence."""
+    return social.filter(~F.col("match_confidence").isin("HIGH", "MEDIUM"))
+
+
 def dq_verdict_rules(verdict: DataFrame, tagged: DataFrame, parcels: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Verdict rows breaking business rules, one row per (rule, parcel)."""
     status = F.col("final_eligibility_status")
@@ -131,6 +143,7 @@ def dq_verdict_rules(verdict: DataFrame, tagged: DataFrame, parcels: DataFrame,
         "CAR_STATUS_MISMATCH": (status == "NOT ELIGIBLE - CAR STATUS") & ~tags.contains("CAR_STATUS"),
         "ADJACENCY_WITHOUT_NEIGHBOUR": (status == "WARNING - RISK BY ADJACENCY") & F.col("adjacency_details").isNull(),
         "NEGATIVE_AREA": (F.col("embargo_area_ha") < 0) | (F.col("mapbiomas_deforested_ha") < 0) | (F.col("area_ha") < 0),
+        "ELIGIBLE_WITH_CANCELLED_REGISTRATION": eligible & F.col("car_status").isin("CANCELADO", "SUSPENSO"),
     }
     parts = [
         v.filter(F.coalesce(cond, F.lit(False))).select(F.lit(name).alias("rule"), "property_id", "final_eligibility_status", "internal_risks_found")
@@ -146,7 +159,10 @@ def dq_verdict_rules(verdict: DataFrame, tagged: DataFrame, parcels: DataFrame,
     adj = touching.select(F.col("l_id").alias("property_id")).distinct().join(verdict, "property_id").select(
         F.lit("ELIGIBLE_NEXT_TO_BLOCKED").alias("rule"), "property_id", "final_eligibility_status", "internal_risks_found"
     )
-    return out.unionByName(adj)
+    dupes = Q.unique(verdict, ["property_id"]).join(verdict, "property_id").select(
+        F.lit("VERDICT_FANOUT").alias("rule"), "property_id", "final_eligibility_status", "internal_risks_found"
+    )
+    return out.unionByName(adj).unionByName(dupes)
 
 
 def verdict_publish_checks(verdict: DataFrame) -> dict[str, DataFrame]:

@@ -139,9 +139,11 @@ def test_quality_rules_fire_on_mutated_rows(spark):
 
 def test_verdict_rules_flag_eligible_with_blocking_tag(spark):
     verdict = spark.createDataFrame(
-        [("p1", "ELIGIBLE", "MAPBIOMAS", None, 0.0, 5.0, 10.0, None, 1.0), ("p2", "ELIGIBLE", "", None, 0.0, 0.0, 10.0, None, 1.0)],
+        [("p1", "ELIGIBLE", "MAPBIOMAS", None, 0.0, 5.0, 10.0, None, 1.0, "ATIVO"),
+         ("p2", "ELIGIBLE", "", None, 0.0, 0.0, 10.0, None, 1.0, "CANCELADO")],
         "property_id string, final_eligibility_status string, internal_risks_found string, adjacency_details string, "
-        "embargo_area_ha double, mapbiomas_deforested_ha double, max_slope_degrees double, embargo_date date, area_ha double",
+        "embargo_area_ha double, mapbiomas_deforested_ha double, max_slope_degrees double, embargo_date date, area_ha double, "
+        "car_status string",
     )
     tagged = verdict.select(
         "property_id", "internal_risks_found", F.lit(False).alias("is_ti_overlap"), F.lit(False).alias("is_quilombola_overlap"),
@@ -157,3 +159,5 @@ def test_verdict_rules_flag_eligible_with_blocking_tag(spark):
     assert ("ELIGIBLE_WITH_BLOCKING_TAG", "p1") in got
     assert ("ELIGIBLE_WITH_DEFORESTATION", "p1") in got
     assert ("ELIGIBLE_NEXT_TO_BLOCKED", "p2") in got
+    assert ("ELIGIBLE_WITH_CANCELLED_REGISTRATION", "p2") in got
+    assert not any(rule == "VERDICT_FANOUT" for rule, _ in got)
