@@ -135,6 +135,10 @@ def shape_pairs(
     return spread(pairs)
 
 
+def _extras(left_extra, right_extra):
+    return [F.col(f"l_{c}") for c in left_extra] + [F.col(f"r_{c}") for c in right_extra]
+
+
 def overlay_join(
     left: DataFrame,
     right: DataFrame,
@@ -143,16 +147,20 @@ def overlay_join(
     cell_deg: float,
     min_area_ha: float | None = 0.0,
     exclude_self: bool = False,
+    left_extra: tuple = (),
+    right_extra: tuple = (),
 ) -> DataFrame:
     """(l_id, r_id, overlap_ha) for shape pairs with intersection area > ``min_area_ha``.
 
     Both sides need ``xs, ys, ends`` and the box columns.  With
     ``min_area_ha=None`` every candidate pair is returned with its area.
+    ``left_extra``/``right_extra`` columns ride along as ``l_<name>``/``r_<name>``.
     """
-    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, exclude_self=exclude_self)
+    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, left_extra, right_extra, exclude_self=exclude_self)
     out = shaped.select(
         "l_id",
         "r_id",
+        *_extras(left_extra, right_extra),
         G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends").alias("overlap_ha"),
     )
     if min_area_ha is not None:
@@ -168,11 +176,13 @@ def intersects_join(
     cell_deg: float,
     exclude_self: bool = False,
     with_area: bool = False,
+    left_extra: tuple = (),
+    right_extra: tuple = (),
 ) -> DataFrame:
     """(l_id, r_id[, overlap_ha]) for shape pairs that intersect, touching included."""
-    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, exclude_self=exclude_self)
+    shaped = shape_pairs(left, right, left_key, right_key, cell_deg, left_extra, right_extra, exclude_self=exclude_self)
     hit = G.geometries_intersect("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
-    cols = [F.col("l_id"), F.col("r_id")]
+    cols = [F.col("l_id"), F.col("r_id"), *_extras(left_extra, right_extra)]
     if with_area:
         cols.append(G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends").alias("overlap_ha"))
     return shaped.filter(hit).select(*cols)
@@ -188,10 +198,10 @@ def points_box(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFra
     )
 
 
-def _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=0.0):
+def _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=0.0, right_extra=()):
     pts = points_box(points.select(point_key, F.col(lon).alias("p_lon"), F.col(lat).alias("p_lat")), "p_lon", "p_lat")
     pairs = _cell_join(pts, shapes, point_key, shape_key, cell_deg, grow_right_m=grow_m,
-                       left_carry=("p_lon", "p_lat"), right_carry=SHAPE)
+                       left_carry=("p_lon", "p_lat"), right_carry=SHAPE + tuple(right_extra))
     return spread(pairs)
 
 
@@ -204,10 +214,14 @@ def nearest_within(
     cell_deg: float,
     lon: str = "lon",
     lat: str = "lat",
+    right_extra: tuple = (),
 ) -> DataFrame:
     """(l_id, r_id, distance_m) for every shape within ``max_m`` of a point (0 inside)."""
-    pairs = _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=max_m)
-    d = pairs.select("l_id", "r_id", G.point_distance_m("r_xs", "r_ys", "r_ends", "l_p_lon", "l_p_lat").alias("distance_m"))
+    pairs = _point_pairs(points, shapes, point_key, shape_key, cell_deg, lon, lat, grow_m=max_m, right_extra=right_extra)
+    d = pairs.select(
+        "l_id", "r_id", *_extras((), right_extra),
+        G.point_distance_m("r_xs", "r_ys", "r_ends", "l_p_lon", "l_p_lat").alias("distance_m"),
+    )
     return d.filter(F.col("distance_m") <= max_m)
 
 

@@ -37,14 +37,17 @@ def territory_shapes(traditional_lands: DataFrame) -> DataFrame:
 
 def territory_overlap_blocks(parcels: DataFrame, territories: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Parcels overlapping traditional territories by more than the minimum, with detail."""
-    hits = SP.overlay_join(parcels, territories, "property_id", "ref_key", p.fine_cell_deg, p.territory_min_overlap_ha)
-    info = territories.select(
-        F.col("ref_key").alias("r_id"),
-        F.col("territory_type").alias("restriction_type"),
-        F.col("territory_code").alias("restriction_id"),
-        F.col("territory_name").alias("restriction_name"),
-    )
-    detail = hits.join(info, "r_id")
+    hits = SP.overlay_join(
+        parcels, territories, "property_id", "ref_key", p.fine_cell_deg, p.territory_min_overlap_ha,
+        right_extra=("territory_type", "territory_code", "territory_name"),
+    )
+    detail = hits.select(
+        "l_id",
+        F.col("r_territory_type").alias("restriction_type"),
+        F.col("r_territory_code").alias("restriction_id"),
+        F.col("r_territory_name").alias("restriction_name"),
+        "overlap_ha",
+    )
     return detail.groupBy(F.col("l_id").alias("property_id")).agg(
         F.array_sort(
             F.collect_list(F.struct("restriction_type", "restriction_id", "restriction_name", "overlap_ha"))
@@ -59,11 +62,12 @@ def nearest_biome(parcels: DataFrame, biomes: DataFrame, p: Params = DEFAULT) ->
     pts = parcels.select("property_id", F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat")).filter(
         F.col("lon").isNotNull()
     )
-    near = SP.nearest_within(pts, biomes, "property_id", "biome_code", p.biome_max_distance_m, p.coarse_cell_deg)
+    near = SP.nearest_within(
+        pts, biomes, "property_id", "biome_code", p.biome_max_distance_m, p.coarse_cell_deg, right_extra=("biome_name",)
+    )
     best = best_per_key(near, ["l_id"], ["distance_m", "r_id"])
-    names = biomes.select(F.col("biome_code").alias("r_id"), "biome_name")
-    return best.join(names, "r_id").select(
-        F.col("l_id").alias("property_id"), F.col("r_id").alias("biome_code"), "biome_name", "distance_m"
+    return best.select(
+        F.col("l_id").alias("property_id"), F.col("r_id").alias("biome_code"), F.col("r_biome_name").alias("biome_name"), "distance_m"
     )
 
 
