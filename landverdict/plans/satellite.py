@@ -105,9 +105,15 @@ def satellite_refresh_worklist(grid_cells: DataFrame, topo_readings: DataFrame,
     return todo.orderBy("grid_id").limit(batch_size)
 
 
-def write_readings_by_cell(readings: DataFrame, folder: str) -> None:
-    """One output folder per grid cell (``grid_id=<cell>``); null cells get their own folder."""
-    readings.repartition("grid_id").write.mode("errorifexists").partitionBy("grid_id").parquet(folder)
+def write_readings_by_cell(readings: DataFrame, folder: str, spread_per_cell: int = 4) -> None:
+    """One output folder per grid cell (``grid_id=<cell>``); null cells get their own folder.
+
+    Rows are shuffled by (cell, small salt): each cell folder gets at most
+    ``spread_per_cell`` files, and a cell holding a large share of the rows
+    is written by several tasks instead of one.
+    """
+    salt = F.pmod(F.xxhash64(*readings.columns), F.lit(spread_per_cell))
+    readings.repartition("grid_id", salt).write.mode("errorifexists").partitionBy("grid_id").parquet(folder)
 
 
 def read_readings_by_cell(spark, folder: str) -> DataFrame:

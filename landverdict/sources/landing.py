@@ -122,6 +122,8 @@ class Landing:
     """Lazy accessor for the landed tables of one folder: ``Landing(spark, d).parcel_register``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        # register times are UTC; text timestamps without an offset must parse as UTC
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}

@@ -73,3 +73,20 @@ def test_crossings_stream_with_restart_equals_batch_staging(spark, sf001):
     batch = S.stage_alert_crossings(read_landing(spark, sf001, "alert_crossings"), read_landing(spark, sf001, "parcel_register"))
     cols = ["alert_id", "car_code", "overlap_area_ha", "ingested_at"]
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
+
+
+def test_readings_by_cell_round_trip(spark, data_root):
+    from collections import Counter
+
+    from landverdict.plans.satellite import read_readings_by_cell, write_readings_by_cell
+
+    folder = os.path.join(data_root, "sf0.001")
+    readings = read_landing(spark, folder, "topo_readings")
+    # a reading without a cell must come back in its own folder
+    extra = readings.limit(1).withColumn("grid_id", F.lit(None).cast("string"))
+    source = readings.unionByName(extra)
+    out = os.path.join(tempfile.mkdtemp(prefix="cells-"), "readings")
+    write_readings_by_cell(source, out)
+    back = read_readings_by_cell(spark, out)
+    assert back.columns == source.columns
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in source.collect())
