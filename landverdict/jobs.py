@@ -304,6 +304,21 @@ def point_lookup(spark: SparkSession, d: str) -> DataFrame:
     return LK.point_lookup(LK.embargo_points(P.landing.embargo_register), P.parcels, P.p)
 
 
+def point_lookup_response(spark: SparkSession, d: str) -> DataFrame:
+    """Verdict record (status, risks, evidence, metrics) for every embargo reported point."""
+    P = Pipeline(spark, d)
+    found = LK.point_lookup(LK.embargo_points(P.landing.embargo_register), P.parcels, P.p)
+    return LK.lookup_response(found, P.verdict)
+
+
+def dq_reserve_rate_matches_biome(spark: SparkSession, d: str) -> DataFrame:
+    return CK.dq_reserve_rate_matches_biome(Pipeline(spark, d).legal_reserve)
+
+
+def dq_low_confidence_social(spark: SparkSession, d: str) -> DataFrame:
+    return CK.dq_low_confidence_social(Pipeline(spark, d).social_risk)
+
+
 def parcel_search(spark: SparkSession, d: str, q: str = "", lon=None, lat=None, tol: float = 0.01, min_area_ha: float = 0.0) -> DataFrame:
     return RP.parcel_search(Pipeline(spark, d).parcels, q, lon, lat, tol, min_area_ha)
 

@@ -14,6 +14,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # checkpoint files of tables no longer referenced are removed by Spark itself
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
