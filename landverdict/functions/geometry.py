@@ -308,3 +308,20 @@ def disc_area_check(radius_m: float) -> float:
     """Area (ha) of the disc polygon used for a point buffer."""
     xs, ys, ends = K.disc(0.0, 0.0, radius_m)
     return K.geometry_measures(xs, ys, ends)[0]
+
+
+def to_geojson(prefix: str = "g") -> Column:
+    """GeoJSON text of a geometry struct: one Polygon whose rings are all rings (even-odd).
+
+    Built with native array functions (no UDF); an empty or null geometry gives null.
+    """
+    xs, ys, ends = F.col(f"{prefix}.xs"), F.col(f"{prefix}.ys"), F.col(f"{prefix}.ends")
+    starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+    rings = F.transform(
+        F.arrays_zip(starts.alias("s"), ends.alias("e")),
+        lambda r: F.transform(
+            F.sequence(r["s"] + 1, r["e"]), lambda k: F.array(F.element_at(xs, k), F.element_at(ys, k))
+        ),
+    )
+    doc = F.struct(F.lit("Polygon").alias("type"), rings.alias("coordinates"))
+    return F.when(F.size(xs) > 0, F.to_json(doc))

@@ -42,3 +42,13 @@ def reserve_status(biome: Column, balance: Column, p: Params = DEFAULT) -> Colum
         .when(balance >= -p.reserve_band_ha, "REGULAR")
         .otherwise("DEFICIT")
     )
+
+
+def margin_width_m(river_order: Column, is_river: Column) -> Column:
+    """Protected margin width (m) by stream order: order 5+ 30 m, 3-4 50 m, else 100 m; lakes 30 m."""
+    return (
+        F.when(~is_river, F.lit(30.0))
+        .when(river_order >= 5, F.lit(30.0))
+        .when(river_order.between(3, 4), F.lit(50.0))
+        .otherwise(F.lit(100.0))
+    )

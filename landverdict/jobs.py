@@ -315,6 +315,10 @@ def dq_reserve_rate_matches_biome(spark: SparkSession, d: str) -> DataFrame:
     return CK.dq_reserve_rate_matches_biome(Pipeline(spark, d).legal_reserve)
 
 
+def dq_margin_width_by_order(spark: SparkSession, d: str) -> DataFrame:
+    return CK.dq_margin_width_by_order(S.stage_water_zones(_landing(spark, d).protected_areas))
+
+
 def dq_low_confidence_social(spark: SparkSession, d: str) -> DataFrame:
     return CK.dq_low_confidence_social(Pipeline(spark, d).social_risk)
 

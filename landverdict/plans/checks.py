@@ -96,8 +96,13 @@ def dq_satellite_freshness(topography: DataFrame, as_of=None, params: Params = D
     return stale.select("property_id", "processed_at", days.alias("days_old"))
 
 
-def dq_name_match_explosion(bridge: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Farm names matching more certified parcels than the threshold."""
+def dq_name_match_explosion(bridge: DataFrame, params: Params = DEFAULT, exclude_tax_ids: tuple = ()) -> DataFrame:
+    """Farm names matching more certified parcels than the threshold.
+
+    ``exclude_tax_ids`` lists employers already reviewed (known legitimate fan-out).
+    """
+    if exclude_tax_ids:
+        bridge = bridge.filter(~F.col("tax_id").isin(*exclude_tax_ids))
     return (
         bridge.groupBy("slave_labor_farm_name")
         .agg(F.countDistinct("sigef_property_id").alias("matches"))
@@ -112,6 +117,16 @@ def dq_reserve_rate_matches_biome(reserve: DataFrame) -> DataFrame:
     return reserve.filter(~F.col("legal_reserve_perc").eqNullSafe(reserve_rate("biome_name")))
 
 
+def dq_margin_width_by_order(water_zones: DataFrame) -> DataFrame:
+    """Margin zones whose declared width disagrees with the width their stream order requires."""
+    from ..functions.rules import margin_width_m
+
+    expected = margin_width_m(F.col("river_order"), F.col("register") == "ANA")
+    return water_zones.select("register", "zone_code", "river_order", "app_width_m", expected.alias("expected_width_m")).filter(
+        ~F.col("app_width_m").eqNullSafe(F.col("expected_width_m"))
+    )
+
+
 def dq_low_confidence_social(social: DataFrame) -> DataFrame:
     """Labour matches feeding the verdict must be HIGH or MEDIUM confidence."""
     return social.filter(~F.col("match_confidence").isin("HIGH", "MEDIUM"))

@@ -34,3 +34,19 @@ def test_wkb_header():
     wkb = wkt_to_wkb("POLYGON ((0 0, 1 0, 1 1, 0 0))")
     assert wkb[:1] == b"\x01" and int.from_bytes(wkb[1:5], "little") == 3
     assert wkt_to_wkb("POINT (1 2)") is None
+
+
+def test_geojson_text(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from landverdict.functions.geometry import to_geojson
+
+    df = spark.createDataFrame(
+        [([0.0, 1.0, 1.0, 0.0, 0.0, 0.2, 0.4, 0.4, 0.2], [0.0, 0.0, 1.0, 1.0, 0.0, 0.2, 0.2, 0.4, 0.2], [5, 9])],
+        "xs array<double>, ys array<double>, ends array<int>",
+    ).select(F.struct("xs", "ys", "ends").alias("g"))
+    doc = json.loads(df.select(to_geojson("g")).first()[0])
+    assert doc["type"] == "Polygon" and len(doc["coordinates"]) == 2
+    assert doc["coordinates"][1][0] == [0.2, 0.2] and len(doc["coordinates"][0]) == 5

@@ -161,3 +161,11 @@ def test_verdict_rules_flag_eligible_with_blocking_tag(spark):
     assert ("ELIGIBLE_NEXT_TO_BLOCKED", "p2") in got
     assert ("ELIGIBLE_WITH_CANCELLED_REGISTRATION", "p2") in got
     assert not any(rule == "VERDICT_FANOUT" for rule, _ in got)
+
+
+def test_margin_width_rule(spark):
+    from landverdict.functions.rules import margin_width_m
+
+    df = spark.createDataFrame([(6, True), (5, True), (4, True), (3, True), (2, True), (None, True), (0, False)], "o bigint, river boolean")
+    got = [r[0] for r in df.select(margin_width_m(F.col("o"), F.col("river"))).collect()]
+    assert got == [30.0, 30.0, 50.0, 50.0, 100.0, 100.0, 30.0]
