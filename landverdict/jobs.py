@@ -40,51 +40,63 @@ def _landing(spark, d):
 # staging
 
 def stage_parcels(spark: SparkSession, d: str) -> DataFrame:
+    """Land-register parcels: latest row per normalised parcel code, positive declared area."""
     return S.stage_parcels(_landing(spark, d).parcel_register)
 
 
 def stage_parcel_themes(spark: SparkSession, d: str) -> DataFrame:
+    """Declared environmental areas per parcel, one row per (parcel, theme), latest positive value."""
     return S.stage_parcel_themes(_landing(spark, d).parcel_themes)
 
 
 def stage_parcel_registration(spark: SparkSession, d: str) -> DataFrame:
+    """Registration status, condition and dates per parcel, latest load wins."""
     return S.stage_parcel_registration(_landing(spark, d).parcel_themes)
 
 
 def stage_parcel_overlaps(spark: SparkSession, d: str) -> DataFrame:
+    """Overlaps declared in the land register, numbers parsed, latest per (parcel, description, source)."""
     return S.stage_parcel_overlaps(_landing(spark, d).parcel_overlaps)
 
 
 def stage_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Deforestation alerts typed and dated, latest per alert, polygonal outline with positive area."""
     return S.stage_alerts(_landing(spark, d).alert_shapes)
 
 
 def stage_alert_crossings(spark: SparkSession, d: str) -> DataFrame:
+    """Alert-to-parcel crossings: latest per pair, positive overlap, parcel known to the register."""
     L = _landing(spark, d)
     return S.stage_alert_crossings(L.alert_crossings, L.parcel_register)
 
 
 def stage_water_zones(spark: SparkSession, d: str) -> DataFrame:
+    """River and lake margin protection zones, latest per zone code."""
     return S.stage_water_zones(_landing(spark, d).protected_areas)
 
 
 def stage_traditional_lands(spark: SparkSession, d: str) -> DataFrame:
+    """Indigenous and quilombola territories, names normalised, latest per territory code."""
     return S.stage_traditional_lands(_landing(spark, d).protected_areas)
 
 
 def stage_biomes(spark: SparkSession, d: str) -> DataFrame:
+    """Biome outlines, names normalised, latest per biome code."""
     return S.stage_biomes(_landing(spark, d).biome_shapes)
 
 
 def stage_embargoes(spark: SparkSession, d: str) -> DataFrame:
+    """Embargoes of one state: deduplicated, tax id, dates, numbers and coordinates cleaned, active flag."""
     return S.stage_embargoes(_landing(spark, d).embargo_register).drop("embargo_key")
 
 
 def stage_labor_list(spark: SparkSession, d: str) -> DataFrame:
+    """Forced-labour employer list cleaned, latest per (tax id, workplace, inclusion date)."""
     return S.stage_labor_list(_landing(spark, d).labor_list)
 
 
 def stage_land_certs(spark: SparkSession, d: str) -> DataFrame:
+    """Certified land parcels, latest per certification code."""
     return S.stage_land_certs(_landing(spark, d).land_certs)
 
 
@@ -103,42 +115,51 @@ def stage_margin_vegetation_incremental(spark: SparkSession, d: str, target: str
 # geometry preparation
 
 def parcel_geometry_prep(spark: SparkSession, d: str) -> DataFrame:
+    """Parcel outlines parsed: area (ha), area centroid and bounding box per parcel."""
     return GP.parcel_geometries(_landing(spark, d).parcel_register).select(*GP.PARCEL_GEOMETRY_COLUMNS)
 
 
 def certified_geometry_prep(spark: SparkSession, d: str) -> DataFrame:
+    """Certified parcel outlines flattened to 2-D and parsed: area, centroid, box."""
     return GP.certified_geometries(_landing(spark, d).land_certs).select(*GP.CERTIFIED_GEOMETRY_COLUMNS)
 
 
 def reference_geometries(spark: SparkSession, d: str) -> DataFrame:
+    """Biomes, traditional territories and water margins in one typed table with reserve rate and box."""
     L = _landing(spark, d)
     return GP.reference_geometries(L.biome_shapes, L.protected_areas).select(*GP.REFERENCE_COLUMNS)
 
 
 def embargo_geometries(spark: SparkSession, d: str) -> DataFrame:
+    """Embargo outlines: the reported polygon, else a 50 m disc around a valid point."""
     return GP.embargo_geometries(_landing(spark, d).embargo_register).select(*GP.EMBARGO_GEOMETRY_COLUMNS)
 
 
 def biome_geometries_simplified(spark: SparkSession, d: str) -> DataFrame:
+    """Biome outlines simplified to 100 m, with vertex counts, areas, box and reserve rate."""
     return GP.biome_geometries_simplified(_landing(spark, d).biome_shapes)
 
 
 def envelope_load_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Parcels whose outline touches the state envelope."""
     return GP.envelope_load_filter(_landing(spark, d).parcel_register, DEFAULT.envelope)
 
 
 # social
 
 def labor_place_normalization(spark: SparkSession, d: str) -> DataFrame:
+    """Forced-labour workplace text split into farm, city and state with a farm match key."""
     return SOC.labor_place_normalization(_landing(spark, d).labor_list)
 
 
 def labor_certified_name_bridge(spark: SparkSession, d: str) -> DataFrame:
+    """Forced-labour farms linked to certified parcels of the same state by normalised name."""
     L = _landing(spark, d)
     return SOC.labor_certified_name_bridge(L.labor_list, L.land_certs)
 
 
 def labor_embargo_identity(spark: SparkSession, d: str) -> DataFrame:
+    """Forced-labour employers and embargoed parties matched by tax id; repeat offenders flagged."""
     L = _landing(spark, d)
     return SOC.labor_embargo_identity(L.labor_list, L.embargo_register)
 
@@ -146,11 +167,13 @@ def labor_embargo_identity(spark: SparkSession, d: str) -> DataFrame:
 # deforestation
 
 def recent_deforestation_by_parcel(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts detected on or after the forest-code cut-off joined to the parcels they cross."""
     L = _landing(spark, d)
     return D.recent_deforestation_by_parcel(L.alert_shapes, L.alert_crossings, L.parcel_register)
 
 
 def parcel_deforestation_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: recent deforested area, latest detection date and alert, alert count."""
     L = _landing(spark, d)
     return D.parcel_deforestation_summary(L.alert_shapes, L.alert_crossings, L.parcel_register)
 
@@ -158,87 +181,106 @@ def parcel_deforestation_summary(spark: SparkSession, d: str) -> DataFrame:
 # spatial
 
 def legal_reserve_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Legal-reserve requirement, declared reserve, balance, deficit and status per parcel."""
     return Pipeline(spark, d).legal_reserve
 
 
 def nearest_biome(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest biome within 1 km of each parcel centroid, with its distance."""
     return Pipeline(spark, d).nearest_biome
 
 
 def parcel_grid_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Each parcel's 0.1-degree grid cell from its centroid."""
     return Pipeline(spark, d).grid_cells
 
 
 def territory_overlap_blocks(spark: SparkSession, d: str) -> DataFrame:
+    """Parcels overlapping traditional territories by more than 0.1 ha, with per-territory detail."""
     return Pipeline(spark, d).territory_blocks
 
 
 def certified_embargo_overlap(spark: SparkSession, d: str) -> DataFrame:
+    """Per certified parcel: earliest date, overlap area and count of intersecting embargoes."""
     P = Pipeline(spark, d)
     return O.certified_embargo_overlap(P.certs, P.embargo_geoms, P.p)
 
 
 def certified_reference_match(spark: SparkSession, d: str) -> DataFrame:
+    """Best reference area per (certified parcel, type): nearest biome, any intersecting block."""
     P = Pipeline(spark, d)
     return O.certified_reference_match(P.certs, P.references, P.p)
 
 
 def alert_parcel_overlay(spark: SparkSession, d: str) -> DataFrame:
+    """Alert-by-parcel overlap recomputed from outlines, beside the published crossing figure."""
     P = Pipeline(spark, d)
     alerts = GP.alert_geometries(P.landing.alert_shapes)
     return O.alert_parcel_overlay(alerts, P.parcels, P.alert_crossings, P.p)
 
 
 def parcel_overlap_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of land-register parcels whose outlines share positive area."""
     P = Pipeline(spark, d)
     return O.parcel_overlap_pairs(P.parcels, P.p)
 
 
 def certified_to_register_match(spark: SparkSession, d: str) -> DataFrame:
+    """Certified parcels linked to land-register parcels by shared area; best link flagged."""
     P = Pipeline(spark, d)
     return O.certified_to_register_match(P.certs, P.parcels, P.p)
 
 
 def margin_zone_union_area(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: area inside water-margin zones, overlapping zones counted once."""
     P = Pipeline(spark, d)
     return O.margin_zone_union_area(P.parcels, P.water_zones, P.p)
 
 
 def parcel_embargo_exposure(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: overlapped embargo area, earliest embargo date and count."""
     return Pipeline(spark, d).embargo_exposure
 
 
 def satellite_metrics_union(spark: SparkSession, d: str) -> DataFrame:
+    """Topography and margin vegetation per parcel with the selective-clearing alert."""
     return Pipeline(spark, d).satellite
 
 
 def spatial_risk_stack(spark: SparkSession, d: str) -> DataFrame:
+    """Labour-linked land, active embargo overlap and recent deforestation stacked per parcel."""
     return Pipeline(spark, d).risk_stack
 
 
 def parcel_social_risk(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: strongest forced-labour match confidence and linked employers."""
     return Pipeline(spark, d).social_risk
 
 
 def parcel_protected_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: indigenous, quilombola and conservation-unit flags and protected overlap area."""
     return Pipeline(spark, d).protected_flags
 
 
 def parcel_risk_tags(spark: SparkSession, d: str) -> DataFrame:
+    """Per parcel: ordered internal risk tags, the basis of the verdict."""
     return Pipeline(spark, d).tagged.select("property_id", "internal_risks_found")
 
 
 def neighbour_contamination(spark: SparkSession, d: str) -> DataFrame:
+    """Parcels touching a different parcel with a blocking risk, with the neighbours' tags."""
     return Pipeline(spark, d).neighbours
 
 
 def compliance_verdict(spark: SparkSession, d: str) -> DataFrame:
+    """One credit-eligibility verdict per parcel with status, tags, adjacency, metrics and evidence."""
     return Pipeline(spark, d).verdict.select(*V.VERDICT_COLUMNS)
 
 
 # satellite work
 
 def satellite_refresh_worklist(spark: SparkSession, d: str) -> DataFrame:
+    """Next batch of grid cells holding parcels without a topography reading."""
     P = Pipeline(spark, d)
     return SAT.satellite_refresh_worklist(P.grid_cells, P.landing.topo_readings, P.p.refresh_batch_size)
 
@@ -253,16 +295,19 @@ def readings_by_grid_cell(spark: SparkSession, d: str) -> DataFrame:
 # quality
 
 def dq_parcel_key_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Parcel codes spelled differently only by case or blanks (join fan-out risk)."""
     L = _landing(spark, d)
     return CK.dq_parcel_key_collisions(L.parcel_register, L.parcel_themes)
 
 
 def dq_orphan_crossings(spark: SparkSession, d: str) -> DataFrame:
+    """Crossing parcel codes unknown to the land register."""
     L = _landing(spark, d)
     return CK.dq_orphan_crossings(L.alert_crossings, L.parcel_register)
 
 
 def dq_geometry_validity(spark: SparkSession, d: str) -> DataFrame:
+    """Counts of unparseable, empty, non-polygonal and zero-area outlines per source."""
     L = _landing(spark, d)
     return CK.dq_geometry_validity(
         L.parcel_register, L.land_certs, L.embargo_register, L.alert_shapes, L.biome_shapes, L.protected_areas
@@ -270,19 +315,23 @@ def dq_geometry_validity(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_area_sanity(spark: SparkSession, d: str) -> DataFrame:
+    """Negative declared areas and registered overlaps larger than their parcel."""
     L = _landing(spark, d)
     return CK.dq_area_sanity(L.parcel_register, L.parcel_overlaps)
 
 
 def dq_satellite_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """Parcels whose latest topography reading is more than 90 days old."""
     return CK.dq_satellite_freshness(SAT.stage_topography_incremental(_landing(spark, d).topo_readings))
 
 
 def dq_name_match_explosion(spark: SparkSession, d: str) -> DataFrame:
+    """Farm names matching more than 15 certified parcels."""
     return CK.dq_name_match_explosion(Pipeline(spark, d).labor_bridge)
 
 
 def dq_verdict_rules(spark: SparkSession, d: str) -> DataFrame:
+    """Verdict rows breaking business rules (eligible on blocked land, status-tag mismatches, fan-out)."""
     P = Pipeline(spark, d)
     return CK.dq_verdict_rules(P.verdict, P.tagged, P.parcels, P.p)
 
@@ -290,16 +339,19 @@ def dq_verdict_rules(spark: SparkSession, d: str) -> DataFrame:
 # embargo reports
 
 def embargo_status_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Value counts of the embargo form status, nulls included."""
     return ER.embargo_status_counts(_landing(spark, d).embargo_register)
 
 
 def embargo_age_classes(spark: SparkSession, d: str) -> DataFrame:
+    """Issued embargoes classed by age against the forest-code cut-off."""
     return ER.embargo_age_classes(_landing(spark, d).embargo_register)
 
 
 # lookup and report
 
 def point_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """For each embargo reported point, the largest parcel strictly containing it."""
     P = Pipeline(spark, d)
     return LK.point_lookup(LK.embargo_points(P.landing.embargo_register), P.parcels, P.p)
 
@@ -312,30 +364,37 @@ def point_lookup_response(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_reserve_rate_matches_biome(spark: SparkSession, d: str) -> DataFrame:
+    """Legal-reserve rows whose rate does not fit their biome."""
     return CK.dq_reserve_rate_matches_biome(Pipeline(spark, d).legal_reserve)
 
 
 def dq_margin_width_by_order(spark: SparkSession, d: str) -> DataFrame:
+    """Margin zones whose declared width differs from the width their stream order requires."""
     return CK.dq_margin_width_by_order(S.stage_water_zones(_landing(spark, d).protected_areas))
 
 
 def dq_low_confidence_social(spark: SparkSession, d: str) -> DataFrame:
+    """Labour matches feeding the verdict with confidence other than HIGH or MEDIUM."""
     return CK.dq_low_confidence_social(Pipeline(spark, d).social_risk)
 
 
 def parcel_search(spark: SparkSession, d: str, q: str = "", lon=None, lat=None, tol: float = 0.01, min_area_ha: float = 0.0) -> DataFrame:
+    """Parcels by city text, centroid within a coordinate box ± tolerance, and minimum area."""
     return RP.parcel_search(Pipeline(spark, d).parcels, q, lon, lat, tol, min_area_ha)
 
 
 def facet_values(spark: SparkSession, d: str) -> DataFrame:
+    """Sorted distinct biome, city and status values with parcel counts, for report filters."""
     return RP.facet_values(Pipeline(spark, d).verdict)
 
 
 def report_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """Report totals per city: parcels, eligible, blocked, warned, area, embargoed and deforested ha."""
     return RP.report_kpis(Pipeline(spark, d).verdict)
 
 
 def report_view(spark: SparkSession, d: str) -> DataFrame:
+    """Report rows with short labels, cleaned evidence bullets, alert link and zero-filled metrics."""
     return RP.report_view(Pipeline(spark, d).verdict)
 
 
@@ -348,6 +407,7 @@ def slim_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def geo_export_wkb(spark: SparkSession, d: str) -> DataFrame:
+    """Verdict rows with the parcel outline as WKB and its coordinate reference."""
     P = Pipeline(spark, d)
     return RP.geo_export_wkb(P.verdict.select(*V.VERDICT_COLUMNS), S.stage_parcels(P.landing.parcel_register))
 
@@ -355,10 +415,12 @@ def geo_export_wkb(spark: SparkSession, d: str) -> DataFrame:
 # ingestion
 
 def loaded_file_manifest(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed table and file hash: rows, first and last load and number of loads."""
     return ING.loaded_file_manifest(spark, d)
 
 
 def route_by_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Landed alert files routed to their table by column set, with row counts."""
     paths = [table_path(d, "alert_shapes"), table_path(d, "alert_crossings")]
     routes = ING.route_by_columns(spark, paths)
     loaded = ING.load_routed(spark, routes)
