@@ -26,8 +26,8 @@ def norm_key(c) -> Column:
 def br_number(c) -> Column:
     """Brazilian number text: every '.' dropped, ',' becomes '.', then parsed.
 
-    '1.234,56' reads 1234.56 and '12.5' reads 125 (the input contract is the
-    Brazilian format); blank or unparseable text gives null.
+    '1.234,56' reads 1234.56 and '12.5' reads 125 (the registers publish numbers in
+    the Brazilian format); blank or unparseable text gives null.
     """
     t = F.replace(F.replace(col_(c), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     return t.try_cast("double")
