@@ -153,7 +153,8 @@ def covered_length_area(groups, box):
     even-odd on its own.  ``box`` = (xlo, ylo, xhi, yhi) bounds the region.
     """
     xlo, ylo, xhi, yhi = box
-    if not (xhi >= xlo and yhi > ylo):
+    # a box of zero width or height (shapes meeting along a line) holds no area
+    if not (xhi > xlo and yhi > ylo):
         return 0.0
     members = []
     for g, group in enumerate(groups):
