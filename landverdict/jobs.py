@@ -430,14 +430,29 @@ def route_by_columns(spark: SparkSession, d: str) -> DataFrame:
     return routes.join(counts, "target_table", "left")
 
 
-def landing_stream_crossings(spark: SparkSession, d: str, after_load=None) -> DataFrame:
+def landing_stream_crossings(spark: SparkSession, d: str, rebuild_verdict: bool = True) -> DataFrame:
     """Alert crossings read as a file stream and upserted into a staged table.
 
     Each landed file is taken once (checkpointed); each batch keeps the latest
     row per pair; the known-parcel and positive-overlap filters apply on read.
+    After every load the verdict is rebuilt from the staged crossings and
+    published (checked, clustered) under the job's folder.
     """
+    from .plans.publish import publish_verdict_only
+
     root = fresh_folder(work_root(spark), "crossings-stream")
     table = VersionedTable(spark, os.path.join(root, "staged"))
+    known = S.known_parcel_codes(_landing(spark, d).parcel_register)
+
+    def current(staged: DataFrame) -> DataFrame:
+        return staged.filter(F.col("overlap_area_ha") > 0).join(known, "car_code", "left_semi").select(
+            "alert_id", "car_code", "overlap_area_ha", "ingested_at"
+        )
+
+    def after_load(staged: DataFrame) -> None:
+        pipeline = Pipeline(spark, d, alert_crossings=current(staged))
+        publish_verdict_only(pipeline, fresh_folder(root, "verdict"))
+
     run_file_stream(
         spark,
         landing_dir=d,
@@ -448,13 +463,9 @@ def landing_stream_crossings(spark: SparkSession, d: str, after_load=None) -> Da
         keys=["alert_id", "car_code"],
         order=["ingested_at", "overlap_area_ha"],
         file_glob="alert_crossings*.parquet",
-        after_load=after_load,
-    )
-    staged = table.read()
-    known = S.known_parcel_codes(_landing(spark, d).parcel_register)
-    return staged.filter(F.col("overlap_area_ha") > 0).join(known, "car_code", "left_semi").select(
-        "alert_id", "car_code", "overlap_area_ha", "ingested_at"
+        after_load=after_load if rebuild_verdict else None,
     )
+    return current(table.read())
 
 
 def verdict_refresh_after_load(spark: SparkSession, d: str) -> DataFrame:

@@ -13,8 +13,12 @@ def recent_deforestation_by_parcel(
     alert_shapes: DataFrame, alert_crossings: DataFrame, parcel_register: DataFrame, params: Params = DEFAULT
 ) -> DataFrame:
     """Alerts detected on or after the cut-off joined to the parcels they cross."""
-    alerts = S.stage_alerts(alert_shapes).filter(F.col("detection_date") >= F.lit(params.cutoff_date))
-    crossings = S.stage_alert_crossings(alert_crossings, parcel_register)
+    return recent_from_staged(S.stage_alerts(alert_shapes), S.stage_alert_crossings(alert_crossings, parcel_register), params)
+
+
+def recent_from_staged(alerts: DataFrame, crossings: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Recent alerts joined to staged crossings (e.g. crossings kept current by a stream)."""
+    alerts = alerts.filter(F.col("detection_date") >= F.lit(params.cutoff_date))
     return alerts.join(crossings, "alert_id").select(
         "alert_id",
         "car_code",

@@ -25,12 +25,14 @@ from . import verdict as V
 
 class Pipeline:
     def __init__(self, spark: SparkSession, landing_dir: str, params: Params = DEFAULT,
-                 topography: DataFrame | None = None, margin: DataFrame | None = None):
+                 topography: DataFrame | None = None, margin: DataFrame | None = None,
+                 alert_crossings: DataFrame | None = None):
         self.spark = spark
         self.landing = Landing(spark, landing_dir)
         self.p = params
         self._topography = topography
         self._margin = margin
+        self._alert_crossings = alert_crossings
 
     # staged registers
     @cached_property
@@ -47,6 +49,8 @@ class Pipeline:
 
     @cached_property
     def alert_crossings(self) -> DataFrame:
+        if self._alert_crossings is not None:
+            return self._alert_crossings
         return S.stage_alert_crossings(self.landing.alert_crossings, self.landing.parcel_register)
 
     @cached_property
@@ -97,9 +101,7 @@ class Pipeline:
 
     @cached_property
     def recent_deforestation(self) -> DataFrame:
-        return D.recent_deforestation_by_parcel(
-            self.landing.alert_shapes, self.landing.alert_crossings, self.landing.parcel_register, self.p
-        )
+        return D.recent_from_staged(S.stage_alerts(self.landing.alert_shapes), self.alert_crossings, self.p)
 
     @cached_property
     def deforestation_summary(self) -> DataFrame:
