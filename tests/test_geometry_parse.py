@@ -50,3 +50,22 @@ def test_geojson_text(spark):
     doc = json.loads(df.select(to_geojson("g")).first()[0])
     assert doc["type"] == "Polygon" and len(doc["coordinates"]) == 2
     assert doc["coordinates"][1][0] == [0.2, 0.2] and len(doc["coordinates"][0]) == 5
+
+
+def test_geometry_validity_classes(spark):
+    from landverdict.plans.checks import classify_geometry
+
+    df = spark.createDataFrame(
+        [
+            ("POLYGON ((0 0, 1 0, 1 1, 0 0))",),
+            ("SRID=4674;POLYGON Z ((0 0 1, 1 0 1, 1 1 1, 0 0 1))",),
+            ("POLYGON ((0 0, 1 0, 1",),
+            ("POLYGON EMPTY",),
+            ("POINT (1 2)",),
+            ("POLYGON ((0 0, 1 1, 2 2, 0 0))",),
+            (None,),
+        ],
+        "wkt string",
+    )
+    got = sorted(r.problem for r in classify_geometry(df, "wkt", "s").collect())
+    assert got == ["EMPTY", "NOT_POLYGON", "UNPARSEABLE", "ZERO_AREA"]
