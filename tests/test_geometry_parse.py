@@ -62,7 +62,8 @@ def test_geometry_validity_classes(spark):
             ("POLYGON ((0 0, 1 0, 1",),
             ("POLYGON EMPTY",),
             ("POINT (1 2)",),
-            ("POLYGON ((0 0, 1 1, 2 2, 0 0))",),
+            # collinear along a parallel: zero area in the (lon, sin lat) plane
+            ("POLYGON ((0 5, 1 5, 2 5, 0 5))",),
             (None,),
         ],
         "wkt string",
