@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landverdict.llm.tables import checkpointed, column, small_batches, utf8
@@ -74,10 +73,6 @@ def page_evidence(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "
     return pages.select(column(id_col).alias("doc_id"), text.alias("text"), declared.alias("declared"), host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"))
 
 
-def _sum(values: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a + b, values)
-
-
 def identify(
     docs: DataFrame, model: TextModel, *, id_col: str = "doc_id", text_col: str = "text", declared_col: str | None = "declared", host_col: str | None = "host",
     suffix_col: str | None = "suffix", strength: float = 20.0, least: float = 0.5,
@@ -127,25 +122,29 @@ def identify(
     pairs = {r.declared: r for r in has.where("declared is not null").groupBy(declared.alias("declared")).agg(*sums("p")).collect()}  # at most a row for each language
     seen = [sum(r[f"p{k}"] for r in pairs.values()) for k in every]
 
-    def going_with(k: int) -> Column:
-        """Log probability of the declared language, given language k."""
-        known = [(name, math.log(((r[f"p{k}"] or 0) + 1) / (seen[k] + len(names) + 1))) for name, r in pairs.items()]
-        return reduce(lambda rest, one: F.when(declared == one[0], one[1]).otherwise(rest), known, F.lit(0.0))
+    fits = {name: np.log([((r[f"p{k}"] or 0) + 1) / (seen[k] + len(names) + 1) for k in every]) for name, r in pairs.items()}
+    overall = np.array(everywhere) / sum(everywhere)
 
     joined = found.join(suffixes, found.suffix.eqNullSafe(suffixes.suffix), "left").drop(suffixes.suffix)
     joined = joined.join(hosts, joined.host.eqNullSafe(hosts.host) & joined.suffix.eqNullSafe(hosts.suffix), "left").drop(hosts.host, hosts.suffix)
-    own = lambda k: F.when(F.col("letters"), F.col(f"p{k}")).otherwise(0.0)
-    count = lambda mark, k: F.greatest(F.coalesce(F.col(f"{mark}{k}"), F.lit(0.0)) - own(k), F.lit(0.0))
-
-    def toward(mark: str, above: list[Column]) -> list[Column]:
-        total = _sum(count(mark, k) for k in every) + strength
-        return [(count(mark, k) + strength * above[k]) / total for k in every]
-
-    of_all = [F.lit(n / sum(everywhere)) for n in everywhere]
-    with_suffix = joined.withColumns({f"q{k}": c for k, c in enumerate(toward("s", of_all))})
-    with_host = with_suffix.withColumns({f"r{k}": F.when(F.col("host").isNull(), F.col(f"q{k}")).otherwise(c) for k, c in enumerate(toward("h", [F.col(f"q{k}") for k in every]))})
-    total = with_host.withColumns({f"t{k}": F.col(f"l{k}") + F.log(f"r{k}") + F.when(F.col("declared").isNull(), 0.0).otherwise(going_with(k)) for k in every})
-    ranked = F.array_max(F.array(*(F.struct(F.col(f"t{k}").alias("t"), F.lit(names[k]).alias("language")) for k in every)))
-    best = total.withColumn("best", ranked)
-    answer = best.select("doc_id", "best.language", (1 / _sum(F.exp(F.col(f"t{k}") - F.col("best.t")) for k in every)).alias("probability"), "letters")
-    return answer.select("doc_id", "language", "probability", (F.col("letters") & (F.col("language") != UNKNOWN) & (F.col("probability") >= least)).alias("accepted"))
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = lambda mark: np.stack([batch.column(f"{mark}{k}").fill_null(0).to_numpy(zero_copy_only=False) for k in every], axis=1)
+            letters, known = (batch.column(name).to_numpy(zero_copy_only=False).astype(bool) for name in ("letters", "has_host"))
+            own = table("p") * letters[:, None]
+
+            def toward(mark: str, above: np.ndarray) -> np.ndarray:
+                others = np.maximum(table(mark) - own, 0)
+                return (others + strength * above) / (others.sum(axis=1, keepdims=True) + strength)
+
+            prior = toward("s", overall)
+            prior = np.where(known[:, None], toward("h", prior), prior)
+            total = table("l") + np.log(prior) + np.array([fits.get(name, np.zeros(len(names))) for name in batch.column("declared").to_pylist()]).reshape(-1, len(names))
+            best = total.argmax(axis=1)
+            probable = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            accepted = letters & (best != len(names) - 1) & (probable >= least)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([names[k] for k in best], pa.string()), pa.array(probable), pa.array(accepted)], ["doc_id", "language", "probability", "accepted"])
+
+    ready = joined.withColumns({"declared": F.when(F.col("declared").isNotNull(), declared), "has_host": F.col("host").isNotNull()})
+    return ready.mapInArrow(weigh, "doc_id long, language string, probability double, accepted boolean")
