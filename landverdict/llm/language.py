@@ -125,8 +125,9 @@ def identify(
     fits = {name: np.log([((r[f"p{k}"] or 0) + 1) / (seen[k] + len(names) + 1) for k in every]) for name, r in pairs.items()}
     overall = np.array(everywhere) / sum(everywhere)
 
-    joined = found.join(suffixes, found.suffix.eqNullSafe(suffixes.suffix), "left").drop(suffixes.suffix)
-    joined = joined.join(hosts, joined.host.eqNullSafe(hosts.host) & joined.suffix.eqNullSafe(hosts.suffix), "left").drop(hosts.host, hosts.suffix)
+    joined = found.join(suffixes.withColumnRenamed("suffix", "s_suffix"), F.col("suffix").eqNullSafe(F.col("s_suffix")), "left")
+    keys = hosts.withColumnsRenamed({"suffix": "h_suffix", "host": "h_host"})
+    joined = joined.join(keys, F.col("host").eqNullSafe(F.col("h_host")) & F.col("suffix").eqNullSafe(F.col("h_suffix")), "left")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
