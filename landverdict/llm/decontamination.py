@@ -15,7 +15,7 @@ from landverdict.llm.fm_index import FmIndex
 from landverdict.llm.tables import checkpointed, column, small_batches, texts, utf8
 
 WINDOW = 10
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: A to Z in lower case; every other byte that is no digit, letter or part of a longer character as a blank.
 _PLAIN = bytes(n if n >= 128 or chr(n).isalnum() else 32 for n in range(256)).lower()
 _SHARD_WORDS = 1 << 20
@@ -128,7 +128,8 @@ def benchmark_passages(
     runs of digits, letters and characters beyond ASCII, A to Z in lower case.  An
     item of fewer words than a window is one window; one without words is none.
     Null texts have no words; items without an id hit words but aren't named;
-    repeated rows are answered one by one; other columns are ignored.
+    repeated rows are answered one by one, or once where the benchmark fills
+    several blocks; other columns are ignored.
     """
 
     rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
