@@ -33,7 +33,7 @@ class PrefixTrie:
     texts, for about ``max_words`` words at a time.
     """
 
-    def __init__(self, scores: Mapping[str, float], max_words: int = 500_000):
+    def __init__(self, scores: Mapping[str, float], max_words: int = 350_000):
         self._scores = scores
         self._longest = max(map(len, scores), default=1)
         self._max_words = max_words

@@ -19,7 +19,7 @@ class WordEncoder:
     words are remembered; then the memory is emptied and filled anew.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 350_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._model = self._tokenizer.model
         self._max_words = max_words
