@@ -67,14 +67,14 @@ def _minus(a: Column, b: Column) -> Column:
     )
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch as text: per cell the count and the two hashes in hexadecimal digits."""
-    return F.array_join(F.transform(sketch(digests), lambda cell: F.concat(F.hex(cell["n"]), F.lit("."), F.hex(cell["d"]), F.lit("."), F.hex(cell["c"]))), "-")
+def fingerprint(cells: Column) -> Column:
+    """A sketch as text: per cell the count and the two hashes in hexadecimal digits."""
+    return F.array_join(F.transform(cells, lambda cell: F.concat(F.hex(cell["n"]), F.lit("."), F.hex(cell["d"]), F.lit("."), F.hex(cell["c"]))), "-")
 
 
 def _peeled(old: Column, new: Column) -> Column:
-    """``left`` cells after peeling and the recovered digests ``gone`` and ``come``."""
-    start = F.zip_with(sketch(old), sketch(new), _minus)
+    """Of two sketches: ``left`` cells after peeling and the recovered digests ``gone`` and ``come``."""
+    start = F.zip_with(old, new, _minus)
     state = F.struct(start.alias("left"), F.expr(_NONE).alias("gone"), F.expr(_NONE).alias("come"), F.lit(True).alias("going"))
 
     def peel(done: Column, _: Column) -> Column:
@@ -95,21 +95,28 @@ def _peeled(old: Column, new: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), state, peel)
 
 
-def differing(old: Column, new: Column) -> Column:
-    """Digests only in the ``old`` version (``gone``) and only in the new one (``come``)."""
-    none, group = F.expr(_NONE), "array<struct<old:array<bigint>,new:array<bigint>>>"
-    start = F.struct(F.array(F.struct(old.alias("old"), new.alias("new"))).cast(group).alias("open"), none.alias("gone"), none.alias("come"))
+def _group(old: Column, new: Column, old_cells: Column, new_cells: Column) -> Column:
+    return F.struct(old.alias("old"), new.alias("new"), old_cells.alias("old_cells"), new_cells.alias("new_cells"))
+
+
+def differing(old: Column, new: Column, old_cells: Column, new_cells: Column) -> Column:
+    """Digests only in the ``old`` version (``gone``) and only in the new one (``come``), given their digests and sketches."""
+    none = F.expr(_NONE)
+    cell = "struct<n:int,d:bigint,c:bigint,mask:bigint,value:bigint>"
+    group = f"array<struct<old:array<bigint>,new:array<bigint>,old_cells:array<{cell}>,new_cells:array<{cell}>>>"
+    start = F.struct(F.array(_group(old, new, old_cells, new_cells)).cast(group).alias("open"), none.alias("gone"), none.alias("come"))
 
     def attempt(done: Column, split: Column) -> Column:
-        tried = F.transform(done["open"], lambda own: F.struct(own.alias("own"), _peeled(own["old"], own["new"]).alias("got")))
+        tried = F.transform(done["open"], lambda own: F.struct(own.alias("own"), _peeled(own["old_cells"], own["new_cells"]).alias("got")))
 
         def sort_out(results: Column) -> Column:
             clear = lambda one: F.forall(one["got"]["left"], lambda cell: (cell["n"] == 0) & (cell["d"] == 0) & (cell["c"] == 0))
             quarter = lambda digests, part: F.filter(digests, lambda d: F.call_function("shiftright", d, split * 2 + 16).bitwiseAND(F.lit(3)) == part)
+            both = lambda own, part: F.struct(quarter(own["old"], part).alias("old"), quarter(own["new"], part).alias("new"))
             again = F.flatten(
                 F.transform(
                     F.filter(results, lambda one: ~clear(one)),
-                    lambda one: F.transform(F.sequence(F.lit(0), F.lit(3)), lambda part: F.struct(quarter(one["own"]["old"], part).alias("old"), quarter(one["own"]["new"], part).alias("new"))),
+                    lambda one: F.transform(F.sequence(F.lit(0), F.lit(3)), lambda part: _let(both(one["own"], part), lambda g: _group(g["old"], g["new"], sketch(g["old"]), sketch(g["new"])))),
                 )
             )
             ready = F.filter(results, clear)
@@ -124,10 +131,10 @@ def differing(old: Column, new: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(_SPLITS - 1)), start, attempt, lambda done: F.struct(done["gone"].alias("gone"), done["come"].alias("come")))
 
 
-def likeness(old: Column, new: Column) -> Column:
-    """Share of the two versions' paragraphs that both have, 0 to 1; 1 if neither has any."""
+def likeness(old: Column, new: Column, found: Column) -> Column:
+    """Share of the two versions' paragraphs that both have, 0 to 1, given their digests and what differs; 1 if neither has any."""
     total = F.size(old) + F.size(new)
-    return F.when(total == 0, 1.0).otherwise(_let(differing(old, new), lambda found: 1 - (F.size(found["gone"]) + F.size(found["come"])) / total))
+    return F.when(total == 0, 1.0).otherwise(1 - (F.size(found["gone"]) + F.size(found["come"])) / total)
 
 
 def compare_versions(versions: DataFrame, *, id_col: str = "doc_id", old_col: str = "text", new_col: str = "new_text", words: int = PARAGRAPH_WORDS) -> DataFrame:
@@ -139,9 +146,9 @@ def compare_versions(versions: DataFrame, *, id_col: str = "doc_id", old_col: st
     repeated; repeated rows stay; other columns are ignored.
     """
     rows = versions.select(column(id_col).alias("doc_id"), paragraph_digests(column(old_col), words).alias("old"), paragraph_digests(column(new_col), words).alias("new"))
-    found = rows.withColumn("found", differing(F.col("old"), F.col("new")))
-    total = F.size("old") + F.size("new")
+    cells = rows.withColumns({"old_cells": sketch(F.col("old")), "new_cells": sketch(F.col("new"))})
+    found = cells.withColumn("found", differing(*map(F.col, ("old", "new", "old_cells", "new_cells"))))
     return found.select(
-        "doc_id", fingerprint(F.col("old")).alias("fingerprint"), fingerprint(F.col("new")).alias("new_fingerprint"), "found.gone", "found.come",
-        F.when(total == 0, 1.0).otherwise(1 - (F.size("found.gone") + F.size("found.come")) / total).alias("likeness"),
+        "doc_id", fingerprint(F.col("old_cells")).alias("fingerprint"), fingerprint(F.col("new_cells")).alias("new_fingerprint"), "found.gone", "found.come",
+        likeness(F.col("old"), F.col("new"), F.col("found")).alias("likeness"),
     )
