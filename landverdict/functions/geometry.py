@@ -62,7 +62,7 @@ def _once(udf):
     return udf.asNondeterministic()
 
 
-_NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
 _PT = rf"{_NUM}(?:\s+{_NUM}){{1,3}}"
 _RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
 _POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
@@ -71,6 +71,7 @@ _POLY_RE = re.compile(_POLY)
 _MPOLY_RE = re.compile(_MPOLY)
 _HEAD_RE = re.compile(r"^\s*(?:SRID=\d+\s*;)?\s*([A-Za-z]+)\s*(ZM|Z|M)?\s*(.*?)\s*$", re.S | re.I)
 _OTHER_BODY_RE = re.compile(r"^\((?:[\s\d.,()eE+-])*\)$")
+_COLLECTION_RE = re.compile(r"^\([\sA-Za-z\d.,()+-]*\)$")
 _RING_TEXT_RE = re.compile(r"\(([^()]*)\)")
 _OTHER_KINDS = {"POINT", "LINESTRING", "MULTIPOINT", "MULTILINESTRING", "GEOMETRYCOLLECTION", "TRIANGLE", "TIN"}
 
@@ -109,6 +110,8 @@ def parse_wkt_text(text):
             n += rx.size
             ends.append(n)
         return (kind, None, np.concatenate(xs), np.concatenate(ys), np.array(ends, dtype=np.int32))
+    if kind == "GEOMETRYCOLLECTION" and _COLLECTION_RE.match(body) and body.count("(") == body.count(")"):
+        return (kind, "NOT_POLYGON", None, None, None)
     if kind in _OTHER_KINDS and _OTHER_BODY_RE.match(body) and body.count("(") == body.count(")"):
         return (kind, "NOT_POLYGON", None, None, None)
     return (kind, "UNPARSEABLE", None, None, None)

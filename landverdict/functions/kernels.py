@@ -205,60 +205,8 @@ def covered_length_area(groups, box):
     return float(np.sum(length * (hi - lo)))
 
 
-_SIMPLE_MAX_EDGES = 256
-
-
-def _simple_ring(x0, y0, x1, y1) -> bool:
-    """True when no two non-adjacent edges of one closed ring touch or cross.
-
-    Zero-length edges (a repeated closing vertex) are dropped first; any
-    contact between non-neighbouring edges, even at a single point, answers
-    False so the caller falls back to the general sweep.
-    """
-    keep = (x0 != x1) | (y0 != y1)
-    x0, y0, x1, y1 = x0[keep], y0[keep], x1[keep], y1[keep]
-    n = x0.shape[0]
-    if n < 3:
-        return False
-    i, j = np.triu_indices(n, k=2)
-    adjacent_wrap = (i == 0) & (j == n - 1)
-    i, j = i[~adjacent_wrap], j[~adjacent_wrap]
-    o1 = _orient(x0[i], y0[i], x1[i], y1[i], x0[j], y0[j])
-    o2 = _orient(x0[i], y0[i], x1[i], y1[i], x1[j], y1[j])
-    o3 = _orient(x0[j], y0[j], x1[j], y1[j], x0[i], y0[i])
-    o4 = _orient(x0[j], y0[j], x1[j], y1[j], x1[i], y1[i])
-    boxes = (
-        (np.minimum(x0[i], x1[i]) <= np.maximum(x0[j], x1[j]))
-        & (np.minimum(x0[j], x1[j]) <= np.maximum(x0[i], x1[i]))
-        & (np.minimum(y0[i], y1[i]) <= np.maximum(y0[j], y1[j]))
-        & (np.minimum(y0[j], y1[j]) <= np.maximum(y0[i], y1[i]))
-    )
-    touch = boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
-    return not bool(touch.any())
-
-
-def _shoelace(xs, ys):
-    """Area and centroid of a simple ring, computed about its first vertex for precision."""
-    x, y = np.asarray(xs, dtype=float), np.asarray(ys, dtype=float)
-    ox, oy = x[0], y[0]
-    x, y = x - ox, y - oy
-    xn, yn = np.roll(x, -1), np.roll(y, -1)
-    cross = x * yn - xn * y
-    a2 = float(cross.sum())
-    if a2 == 0:
-        return 0.0, math.nan, math.nan
-    cx = float(((x + xn) * cross).sum()) / (3.0 * a2)
-    cy = float(((y + yn) * cross).sum()) / (3.0 * a2)
-    return abs(a2) / 2.0, cx + ox, cy + oy
-
-
 def area_centroid(xs, ys, ends):
     """Even-odd area and area centroid of one geometry in its own plane."""
-    ends_arr = np.asarray(ends, dtype=np.int64)
-    if ends_arr.size == 1 and len(xs) <= _SIMPLE_MAX_EDGES + 1:
-        e1 = edges(xs, ys, ends_arr)
-        if _simple_ring(*e1):
-            return _shoelace(xs, ys)
     e = edges(xs, ys, ends)
     if e[0].size < 3:
         return 0.0, math.nan, math.nan

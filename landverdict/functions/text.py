@@ -6,12 +6,15 @@ Unparseable input yields null (``try_*``), never an error.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# precomposed Latin letters with diacritics and their base letters, for accent stripping
-ACCENTED = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝáàâãäåéèêëíìîïóòôõöúùûüçñýÿ"
-UNACCENTED = "AAAAAAEEEEIIIIOOOOOUUUUCNYaaaaaaeeeeiiiiooooouuuucnyy"
+# every precomposed Latin letter whose decomposition starts with a plain one, and that plain letter
+_PLAIN = {chr(n): unicodedata.normalize("NFD", chr(n))[0] for n in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+_PLAIN = {letter: plain for letter, plain in _PLAIN.items() if plain.isascii()}
+ACCENTED, UNACCENTED = "".join(_PLAIN), "".join(_PLAIN.values())
 
 
 def col_(c) -> Column:

@@ -28,6 +28,7 @@ from .plans import verdict as V
 from .plans.pipeline import Pipeline
 from .sources import ingest as ING
 from .sources.landing import SCHEMAS, Landing, table_path
+from .sources.point_files import read_points
 from .streaming.file_stream import run_file_stream
 from .streaming.incremental import VersionedTable
 from .streaming.workspace import fresh_folder, work_root
@@ -414,6 +415,12 @@ def geo_export_wkb(spark: SparkSession, d: str) -> DataFrame:
 
 # ingestion
 
+def lookup_points_from_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Points of all uploaded text files with the largest parcel that contains each."""
+    P = Pipeline(spark, d)
+    return LK.point_lookup(read_points(spark.read.parquet(table_path(d, "point_uploads"))), P.parcels, P.p)
+
+
 def loaded_file_manifest(spark: SparkSession, d: str) -> DataFrame:
     """Per landed table and file hash: rows, first and last load and number of loads."""
     return ING.loaded_file_manifest(spark, d)
@@ -430,17 +437,19 @@ def route_by_columns(spark: SparkSession, d: str) -> DataFrame:
     return routes.join(counts, "target_table", "left")
 
 
-def landing_stream_crossings(spark: SparkSession, d: str, rebuild_verdict: bool = True) -> DataFrame:
+def landing_stream_crossings(spark: SparkSession, d: str, rebuild_verdict: bool = True, state: str | None = None) -> DataFrame:
     """Alert crossings read as a file stream and upserted into a staged table.
 
     Each landed file is taken once (checkpointed); each batch keeps the latest
     row per pair; the known-parcel and positive-overlap filters apply on read.
     After every load the verdict is rebuilt from the staged crossings and
-    published (checked, clustered) under the job's folder.
+    published (checked, clustered) under the job's folder.  With the same
+    ``state`` folder a later call takes only files that are new; without one
+    the job starts afresh.
     """
     from .plans.publish import publish_verdict_only
 
-    root = fresh_folder(work_root(spark), "crossings-stream")
+    root = state or fresh_folder(work_root(spark), "crossings-stream")
     table = VersionedTable(spark, os.path.join(root, "staged"))
     known = S.known_parcel_codes(_landing(spark, d).parcel_register)
 
@@ -455,14 +464,13 @@ def landing_stream_crossings(spark: SparkSession, d: str, rebuild_verdict: bool
 
     run_file_stream(
         spark,
-        landing_dir=d,
+        landing_dir=os.path.join(d, "alert_crossings*.parquet"),  # a file, or a folder of files
         schema=SCHEMAS["alert_crossings"],
         transform=S.typed_crossings,
         table=table,
         checkpoint=os.path.join(root, "checkpoint"),
         keys=["alert_id", "car_code"],
         order=["ingested_at", "overlap_area_ha"],
-        file_glob="alert_crossings*.parquet",
         after_load=after_load if rebuild_verdict else None,
     )
     return current(table.read())

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 
 from landverdict.functions.geometry import parse_wkt_text, wkt_to_wkb
@@ -70,3 +72,14 @@ def test_geometry_validity_classes(spark):
     )
     got = sorted(r.problem for r in classify_geometry(df, "wkt", "s").collect())
     assert got == ["EMPTY", "NOT_POLYGON", "UNPARSEABLE", "ZERO_AREA"]
+
+
+def test_cut_off_text_is_classified_in_linear_time():
+    start = time.perf_counter()
+    text = "POLYGON Z ((" + ", ".join(f"-55 -12 {350 + k}" for k in range(10_000))
+    assert parse_wkt_text(text)[1] == "UNPARSEABLE"
+    assert time.perf_counter() - start < 2
+
+
+def test_collections_are_no_polygons():
+    assert parse_wkt_text("GEOMETRYCOLLECTION (POINT (1 2), LINESTRING (0 0, 1 1))")[1] == "NOT_POLYGON"

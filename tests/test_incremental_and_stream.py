@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from landverdict import jobs
 from landverdict.plans import staging as S
 from landverdict.sources.landing import SCHEMAS, read_landing
 from landverdict.streaming.file_stream import run_file_stream
@@ -90,3 +91,18 @@ def test_readings_by_cell_round_trip(spark, data_root):
     back = read_readings_by_cell(spark, out)
     assert back.columns == source.columns
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in source.collect())
+
+
+def test_registered_stream_reads_folders_and_resumes(spark, data_root):
+    """The same rows as a folder of files, the way Spark writes tables; a second call takes only what is new."""
+    source = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name in ("parcel_register", "alert_crossings"):
+        read_landing(spark, source, name).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    state = tempfile.mkdtemp(prefix="state-")
+    run = lambda d: _rows(jobs.landing_stream_crossings(spark, d, rebuild_verdict=False, state=state))
+    first = run(folder)
+    assert first == _rows(jobs.stage_alert_crossings(spark, source).select("alert_id", "car_code", "overlap_area_ha", "ingested_at"))
+    versions = len(VersionedTable(spark, os.path.join(state, "staged")).versions())
+    assert run(folder) == first
+    assert len(VersionedTable(spark, os.path.join(state, "staged")).versions()) == versions

@@ -1,3 +1,5 @@
+import datetime
+
 from landverdict.plans import overlays as O
 from landverdict.plans import report as RP
 
@@ -24,11 +26,22 @@ def test_report_kpis_per_city_with_null_city(spark):
     assert got == {"X": (2, 1, 1, 0, 15.0, 2.0, 0.0), None: (1, 0, 0, 1, 1.0, 0.5, 1.5)}
 
 
-def test_evidence_bullets_and_alert_link(spark):
-    text = "RESTRIÇÕES: Desmatamento MapBiomas (Alerta 7): 1.00 ha em 2020-01-01 | VIZINHANÇA: Vizinho com [IBAMA] | MÉTRICAS: Declividade: 3.0°"
-    df = spark.createDataFrame([(text, 7), ("EM CONFORMIDADE | MÉTRICAS: ", 0), (None, None)], "t string, a bigint")
-    rows = df.select(RP.clean_evidence(df.t).alias("e"), RP.alert_link(df.a).alias("u")).collect()
-    assert rows[0].e == "• Desmatamento: 1.00 ha em 2020-01-01\n• Declividade: 3.0°"
-    assert rows[0].u.endswith("/7")
-    assert rows[1].e == "Parâmetros dentro dos limites legais." and rows[1].u is None
-    assert rows[2].e == "Sem restrições." and rows[2].u is None
+def test_report_lines_come_from_the_evidence_records(spark):
+    evidence = [("OLD_EMBARGO", 12.5, "ha", datetime.date(2007, 5, 1)), ("CLOUD_COVER", None, None, None)]
+    rows = [
+        ("a", "NOT ELIGIBLE - IBAMA AMAZON (CMN 5.081)", "Amazônia", "X", evidence, "", 7, None, 1.0, 2.0, None),
+        ("b", "ELIGIBLE", "Cerrado", "X", [], "Some Farmer", 0, 3.0, None, 0.0, 5.0),
+    ]
+    table = spark.createDataFrame(
+        rows,
+        "property_id string, final_eligibility_status string, biome_name string, city string, "
+        "evidence array<struct<kind:string,amount:double,unit:string,dated:date>>, slave_labor_offender string, mapbiomas_alert_id bigint, "
+        "mapbiomas_deforested_ha double, embargo_area_ha double, area_ha double, rl_deficit_ha double",
+    ).selectExpr("*", "0D centroid_lat", "0D centroid_lon")
+    a, b = RP.report_view(table).orderBy("property_id").collect()
+    assert a.technical_evidence == "- old embargo: 12.50 ha, 2007-05-01\n- cloud cover"
+    assert (a.status_label, a.offender_label, a.mapbiomas_deforested_ha) == ("Ibama Amazon (cmn 5.081)", "none listed", 0.0)
+    assert a.alert_url.endswith("/7") and b.alert_url is None
+    assert (b.technical_evidence, b.status_label, b.offender_label) == (None, "Eligible", "listed employer")
+    ids = lambda **filters: [r.property_id for r in RP.report_view(table, **filters).collect()]
+    assert (ids(biome="Cerrado"), ids(embargoed=True), ids(reserve_deficit=True), ids(city="Y")) == (["b"], ["a"], ["b"], [])

@@ -3,10 +3,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from landverdict.plans.lookup import keyed_points, lookup_response, point_lookup
+from landverdict.plans.lookup import lookup_response, point_lookup
 from landverdict.sources.csv import normalise_header, read_cp1252_csv, read_register_csv
 from landverdict.sources.ingest import land_new_files, route_by_columns
-from landverdict.sources.points_csv import read_points_csv
+from landverdict.sources.point_files import read_points
 
 
 def _write(folder, name, data: bytes):
@@ -35,15 +35,18 @@ def test_cp1252_semicolon_file_pads_short_lines(spark):
     assert rows[1].empregador == "ANA" and rows[1].estabelecimento is None
 
 
-def test_points_file_layouts_and_row_cap(spark):
-    folder = tempfile.mkdtemp(prefix="pts-")
-    _write(folder, "coords.csv", "property_alias,coords\nA,\"(-9.5, -55.1)\"\nB,[ -9.6 ; -55.2 ]\nC,junk\n".encode("utf-8"))
-    pts = read_points_csv(spark, os.path.join(folder, "coords.csv"))
-    assert sorted((r.reference_id, r.lat, r.lon) for r in pts.collect()) == [("A", -9.5, -55.1), ("B", -9.6, -55.2)]
-    lines = "﻿Latitude;Longitude\n" + "".join(f"-9,{i};-55,{i}\n" for i in range(10)) + "x;y\n"
-    _write(folder, "cols.csv", lines.encode("utf-8"))
-    capped = read_points_csv(spark, os.path.join(folder, "cols.csv"), sep=";", max_rows=4)
-    assert [(r.reference_id, r.lat) for r in capped.orderBy("line").collect()] == [("0", -9.0), ("1", -9.1), ("2", -9.2), ("3", -9.3)]
+def test_points_of_uploaded_files(spark):
+    many = "\ufeffLatitude;Longitude;nome\r\n" + "".join(f"-9,{i:04};-55,5;x\r\n" for i in range(2000)) + "\r\nx;y;z\r\n95;10;far\r\n"
+    files = [
+        (1, 'property_alias,coords\nA,"(-9.5, -55.1)"\n,[-9.6; -55.2]\nC,junk\nD,-1.5\n'),
+        (2, many), (3, None), (4, ""), (5, "only,a,header"), (6, "a,b\n1,2\n"),
+    ]
+    table = spark.createDataFrame(files, "file_id long, content string")
+    found = read_points(table).collect()
+    assert sorted((r.reference_id, r.lat, r.lon) for r in found if r.file_id == 1) == [("1:1", -9.6, -55.2), ("A", -9.5, -55.1)]
+    assert sorted(round(-r.lat * 10_000) for r in found if r.file_id == 2) == list(range(90_000, 92_000))
+    assert {r.file_id for r in found} == {1, 2} and len({r.point_key for r in found}) == len(found)
+    assert read_points(table, max_rows=3).where("file_id = 2").count() == 3
 
 
 def test_land_new_files_skips_loaded_hashes(spark):
@@ -70,7 +73,7 @@ def test_route_by_columns_first_rule_wins(spark, sf001):
 def test_lookup_response_nests_the_verdict(spark):
     schema = "property_id string, xs array<double>, ys array<double>, ends array<int>, xmin double, ymin double, xmax double, ymax double, area_ha double, city string"
     parcels = spark.createDataFrame([("P", [0.0, 1.0, 1.0, 0.0], [0.0, 0.0, 1.0, 1.0], [4], 0.0, 0.0, 1.0, 1.0, 10.0, "X")], schema)
-    pts = keyed_points(spark.createDataFrame([("r1", 0.5, 0.5, 0), ("r2", 5.0, 5.0, 1)], "reference_id string, lat double, lon double, line int"))
+    pts = spark.createDataFrame([("r1", 0.5, 0.5, "0"), ("r2", 5.0, 5.0, "1")], "reference_id string, lat double, lon double, point_key string")
     verdict = spark.createDataFrame(
         [("P", "Fazenda x", "ATIVO", "CERRADO", "ELIGIBLE", "", None, "ok", 0.0, None, 0.0, None, None, 3.0)],
         "property_id string, property_alias string, car_status string, biome_name string, final_eligibility_status string, "

@@ -42,3 +42,8 @@ def test_latest_per_key_ties_nulls_and_hot_key(spark):
     assert got == {"a": 3, "b": 5, None: 8, "hot": 499}
     low = {r.k: r.v for r in best_per_key(df, ["k"], ["v"]).collect()}
     assert low["a"] == 1 and low["hot"] == 0
+
+
+def test_accents_of_all_latin_letters_are_removed(spark):
+    row = spark.createDataFrame([("ĨŨẼỸŠŽ ção São", "a\u0303o")], "a string, b string").select(strip_accents("a"), strip_accents("b")).first()
+    assert tuple(row) == ("IUEYSZ cao Sao", "ao")
