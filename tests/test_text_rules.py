@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from landverdict.functions.text import br_number, date_cascade, norm_key, number_text, strip_accents
 from landverdict.operators.dedup import best_per_key, latest_per_key
+from landverdict.plans.social import SAINT_WORDS, _place_parts, without_words
 
 
 def test_brazilian_numbers(spark):
@@ -47,3 +48,15 @@ def test_latest_per_key_ties_nulls_and_hot_key(spark):
 def test_accents_of_all_latin_letters_are_removed(spark):
     row = spark.createDataFrame([("ĨŨẼỸŠŽ ção São", "a\u0303o")], "a string, b string").select(strip_accents("a"), strip_accents("b")).first()
     assert tuple(row) == ("IUEYSZ cao Sao", "ao")
+
+
+def test_workplaces_split_into_farm_city_and_state(spark):
+    texts = ["FAZENDA X, ZONA RURAL, GUAJARÁ-MIRIM/RO ", "SÍTIO Y", "GLEBA Z CITY/MT", ", CITY-PA", "A, /MT", None]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    state, city, farm = _place_parts(table.t)
+    found = [tuple(r)[1:] for r in table.select("k", state, city, farm).orderBy("k").collect()]
+    assert found == [
+        ("RO", "GUAJARÁ-MIRIM", "FAZENDA X"), (None, None, "SÍTIO Y"), ("MT", None, "GLEBA Z CITY/MT"), ("PA", "CITY", None), ("MT", None, "A"), (None, None, None)
+    ]
+    names = spark.createDataFrame([("S. MARIA",), ("STA RITA N SRA",), ("SAOZINHO",)], "t string")
+    assert [r[0] for r in names.select(without_words(names.t, SAINT_WORDS)).collect()] == [" MARIA", " RITA ", "SAOZINHO"]
