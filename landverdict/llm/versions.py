@@ -72,9 +72,13 @@ def fingerprint(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda cell: F.concat(F.hex(cell["n"]), F.lit("."), F.hex(cell["d"]), F.lit("."), F.hex(cell["c"]))), "-")
 
 
+def _filled(cells: Column) -> Column:
+    return F.filter(cells, lambda cell: (cell["n"] != 0) | (cell["d"] != 0) | (cell["c"] != 0))
+
+
 def _peeled(old: Column, new: Column) -> Column:
-    """Of two sketches: ``left`` cells after peeling and the recovered digests ``gone`` and ``come``."""
-    start = F.zip_with(old, new, _minus)
+    """Of two sketches: the cells ``left`` filled after peeling and the recovered digests ``gone`` and ``come``."""
+    start = _filled(F.zip_with(old, new, _minus))
     state = F.struct(start.alias("left"), F.expr(_NONE).alias("gone"), F.expr(_NONE).alias("come"), F.lit(True).alias("going"))
 
     def peel(done: Column, _: Column) -> Column:
@@ -84,13 +88,14 @@ def _peeled(old: Column, new: Column) -> Column:
         def without(got: Column) -> Column:
             rest = lambda cell: F.aggregate(F.filter(got, lambda one: one["d"].bitwiseAND(cell["mask"]) == cell["value"]), cell, _minus)
             return F.struct(
-                F.transform(done["left"], rest).alias("left"),
+                _filled(F.transform(done["left"], rest)).alias("left"),
                 F.concat(done["gone"], F.transform(F.filter(got, lambda one: one["n"] == 1), lambda one: one["d"])).alias("gone"),
                 F.concat(done["come"], F.transform(F.filter(got, lambda one: one["n"] == -1), lambda one: one["d"])).alias("come"),
-                (F.size(got) > 0).alias("going"),
+                F.lit(True).alias("going"),
             )
 
-        return F.when(done["going"], _let(found, without)).otherwise(done)
+        stuck = F.struct(done["left"].alias("left"), done["gone"].alias("gone"), done["come"].alias("come"), F.lit(False).alias("going"))
+        return F.when(done["going"] & (F.size(done["left"]) > 0), _let(found, lambda got: F.when(F.size(got) > 0, without(got)).otherwise(stuck))).otherwise(done)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), state, peel)
 
@@ -110,7 +115,7 @@ def differing(old: Column, new: Column, old_cells: Column, new_cells: Column) ->
         tried = F.transform(done["open"], lambda own: F.struct(own.alias("own"), _peeled(own["old_cells"], own["new_cells"]).alias("got")))
 
         def sort_out(results: Column) -> Column:
-            clear = lambda one: F.forall(one["got"]["left"], lambda cell: (cell["n"] == 0) & (cell["d"] == 0) & (cell["c"] == 0))
+            clear = lambda one: F.size(one["got"]["left"]) == 0
             quarter = lambda digests, part: F.filter(digests, lambda d: F.call_function("shiftright", d, split * 2 + 16).bitwiseAND(F.lit(3)) == part)
             both = lambda own, part: F.struct(quarter(own["old"], part).alias("old"), quarter(own["new"], part).alias("new"))
             again = F.flatten(
@@ -121,7 +126,7 @@ def differing(old: Column, new: Column, old_cells: Column, new_cells: Column) ->
             )
             ready = F.filter(results, clear)
             return F.struct(
-                again.cast(group).alias("open"),
+                again.alias("open"),
                 F.concat(done["gone"], F.flatten(F.transform(ready, lambda one: one["got"]["gone"]))).alias("gone"),
                 F.concat(done["come"], F.flatten(F.transform(ready, lambda one: one["got"]["come"]))).alias("come"),
             )
