@@ -169,3 +169,12 @@ def test_margin_width_rule(spark):
     df = spark.createDataFrame([(6, True), (5, True), (4, True), (3, True), (2, True), (None, True), (0, False)], "o bigint, river boolean")
     got = [r[0] for r in df.select(margin_width_m(F.col("o"), F.col("river"))).collect()]
     assert got == [30.0, 30.0, 50.0, 50.0, 100.0, 100.0, 30.0]
+
+
+def test_margin_width_check_names_only_wrong_widths(spark):
+    from landverdict.plans.checks import dq_margin_width_by_order
+
+    rows = [("ANA", "right", 5, 30.0), ("ANA", "narrow", 3, 30.0), ("ANA", "source", 1, 100.0), ("ANA", "no width", 4, None), ("LAKE", "lake", None, 30.0), ("LAKE", "wide", None, 50.0)]
+    zones = spark.createDataFrame(rows, "register string, zone_code string, river_order int, app_width_m double")
+    found = {r.zone_code: r.expected_width_m for r in dq_margin_width_by_order(zones).collect()}
+    assert found == {"narrow": 50.0, "no width": 50.0, "wide": 30.0}
