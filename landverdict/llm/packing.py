@@ -11,7 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landverdict.llm.tables import column, small_batches, texts
+from landverdict.llm import minhash, simhash
+from landverdict.llm.tables import checkpointed, column, small_batches, texts, utf8
 from landverdict.llm.token_store import encoder
 
 _EMPTY = 1  # bit that no bin has and every document asks for: it keeps searches off lengths without a bin
@@ -99,13 +100,22 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int) -> tu
     return np.array(placed, np.int64).reshape(-1, 5), bins.count
 
 
+def _joined(clusters: list, signatures: list) -> list[int]:
+    """One number for all documents that are linked by an equal cluster or a near copy's signature."""
+    first: dict = {}
+    same = np.array([at if key is None else first.setdefault(key, at) for at, key in enumerate(clusters)], np.int64)
+    a, b = minhash.links(signatures)
+    return simhash.forest(len(clusters), np.concatenate((np.arange(len(clusters)), a)), np.concatenate((same, b))).tolist()
+
+
 def pack_documents(
     lengths: DataFrame, capacity: int, *, id_col: str = "doc_id", length_col: str = "n_tokens", source_col: str = "source",
-    cluster_col: str = "cluster", window: int = 20_000,
+    cluster_col: str = "cluster", signature_col: str | None = None, window: int = 20_000,
 ) -> DataFrame:
     """Pack documents of known length into sequences of ``capacity`` tokens.
 
-    No sequence holds two documents of one source or of one duplicate cluster.
+    No sequence holds two documents of one source or of one duplicate cluster, nor
+    two near copies by the signatures of ``minhash``, if there is a column of them.
     Within windows of ``window`` documents, dealt out evenly over the corpus, the
     longest comes first and goes to the fullest sequence that has room and no
     conflict.  A document longer than a sequence is cut: its whole pieces fill
@@ -113,7 +123,7 @@ def pack_documents(
 
     Returns ``sequence_id``, ``doc_id``, ``doc_start``, ``n_tokens``, ``offset``
     (place in the sequence), one row per piece; every token lands exactly once.
-    Null sources and clusters never conflict; a null, zero or negative length
+    Null sources, clusters and signatures never conflict; a null, zero or negative length
     takes no room but keeps its row; repeated rows are packed as separate
     documents; an empty table gives no rows; other columns are ignored.
     """
@@ -126,7 +136,8 @@ def pack_documents(
             nonlocal next_id
             rows = pa.Table.from_batches(waiting)
             waiting.clear()
-            found, count = pack(*(rows.column(c).to_pylist() for c in ("n", "source", "cluster")), capacity)
+            lengths, sources, clusters, signatures = (rows.column(c).to_pylist() for c in ("n", "source", "cluster", "signature"))
+            found, count = pack(lengths, sources, _joined(clusters, signatures), capacity)
             docs = rows.column("doc_id").combine_chunks().take(pa.array(found[:, 0]))
             result = [pa.array(found[:, 3] + next_id), docs, *(pa.array(found[:, k]) for k in (1, 2, 4))]
             next_id += count
@@ -147,23 +158,38 @@ def pack_documents(
         F.greatest(F.coalesce(column(length_col).cast("long"), F.lit(0)), F.lit(0)).alias("n"),
         column(source_col).cast("string").alias("source"),
         column(cluster_col).cast("string").alias("cluster"),
+        (column(signature_col) if signature_col else F.lit(None)).cast("binary").alias("signature"),
     )
     parts = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.repartition(parts, F.xxhash64("doc_id", "n", "source", "cluster"))
     # a fixed order, so that a task that runs again packs the same way
-    dealt = dealt.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "n", "source", "cluster")
+    dealt = dealt.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "n", "source", "cluster", "signature")
     return dealt.mapInArrow(fill, "sequence_id long, doc_id long, doc_start long, n_tokens long, offset long")
 
 
 def token_lengths(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per document ``doc_id``, ``source``, ``n_tokens`` (an end mark included) and ``cluster`` (equal for equal texts)."""
+    """Per document ``doc_id``, ``source``, ``n_tokens`` (an end mark included), ``cluster`` and ``signature``.
+
+    The cluster is equal for texts with close fingerprints, directly or through
+    others, as in ``simhash.near_duplicates``; each row gets that of its own text,
+    also without an id or with a repeated one.  Fingerprints differ in too many bits
+    where a few sentences of a text were changed; its signature tells those copies.
+    """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             counts = [len(ids) // 4 + 1 for ids in encoder(tokenizer_file).encode(texts(batch))]
-            columns = [batch.column("doc_id"), batch.column("source"), pa.array(counts, pa.int64()), batch.column("cluster")]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "n_tokens", "cluster"])
-
-    text = column(text_col).cast("string")
-    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(source_col).cast("string").alias("source"), text.alias("text"), F.xxhash64(text).alias("cluster"))
-    return rows.mapInArrow(measure, "doc_id long, source string, n_tokens long, cluster long")
+            bits, signatures = [], []
+            for text in utf8(batch):
+                hashes = simhash.shingles(text)
+                bits.append(simhash.majority(hashes))
+                signatures.append(minhash.signature(hashes))
+            bits = np.array(bits, np.uint64).view(np.int64)
+            columns = [batch.column("doc_id"), batch.column("source"), pa.array(counts, pa.int64()), pa.array(bits), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "n_tokens", "bits", "signature"])
+
+    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(source_col).cast("string").alias("source"), column(text_col).cast("string").alias("text"))
+    measured = checkpointed(rows.mapInArrow(measure, "doc_id long, source string, n_tokens long, bits long, signature binary"))
+    distinct = checkpointed(measured.select("bits", F.col("bits").alias("first")).distinct())
+    clusters = simhash.fingerprint_groups(distinct).withColumnRenamed("component_id", "cluster")
+    return measured.join(clusters, "bits", "left").select("doc_id", "source", "n_tokens", "cluster", "signature")

@@ -27,8 +27,8 @@ def _tokenizer(name: str) -> str:
 
 
 def pack_corpus(docs: DataFrame) -> DataFrame:
-    """Training sequences of 2,048 tokens; equal texts count as one duplicate cluster."""
-    return packing.pack_documents(packing.token_lengths(docs, _tokenizer("word_bpe_49k.json")), SEQUENCE_TOKENS)
+    """Training sequences of 2,048 tokens; equal texts and near copies count as one duplicate cluster."""
+    return packing.pack_documents(packing.token_lengths(docs, _tokenizer("word_bpe_49k.json")), SEQUENCE_TOKENS, signature_col="signature")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,28 +19,37 @@ _SEED = 42
 _PAIRS = 1 << 21
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """64 bits, each set if it is set in over half the hashes of the text's word shingles; 0 without words.
+def shingles(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of the text's word shingles.
 
     Words are what lies between ASCII white space, A to Z in lower case; fewer
     words than a shingle make one shingle.
     """
     words = text.lower().split()
     if not words:
-        return 0
+        return np.zeros(0, "<u8")
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     starts = np.concatenate(([0], ends[:-1])).tolist()
     ends = (ends - 1).tolist()
     last = min(shingle_words, len(words)) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], _SEED) for a, b in zip(starts, ends[last:], strict=False)], "<u8")
+    return np.array([digest(joined[a:b], _SEED) for a, b in zip(starts, ends[last:], strict=False)], "<u8")
+
+
+def majority(hashes: np.ndarray) -> int:
+    """64 bits, each set if it is set in over half the hashes; 0 without hashes."""
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
         ones += np.unpackbits(hashes[at : at + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The fingerprint of a text: what most hashes of its shingles have in each bit; 0 without words."""
+    return majority(shingles(text, shingle_words))
+
+
 def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``bits``, the fingerprint as a signed long, per row; a null text has no words."""
 
@@ -95,7 +104,7 @@ def anchors(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys), np.concatenate(nearest)
 
 
-def _forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` rows the first row it is linked to, directly or not."""
     first = np.arange(size)
     while True:
@@ -156,28 +165,19 @@ def _links(groups: np.ndarray, bits: np.ndarray, nearest: np.ndarray, max_bits:
         at = upto
     if not a:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first = _forest(len(groups), np.concatenate(a), np.concatenate(b))
+    first = forest(len(groups), np.concatenate(a), np.concatenate(b))
     linked = np.flatnonzero(first != np.arange(len(first)))
     return linked, first[linked]
 
 
-def near_duplicates(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, block_rows: int = 20_000,
-) -> DataFrame:
-    """Groups of documents whose fingerprints differ in at most ``max_bits`` bits (up to 5), directly or through others.
+def fingerprint_groups(distinct: DataFrame, *, max_bits: int = MAX_BITS, block_rows: int = 20_000) -> DataFrame:
+    """Per fingerprint ``bits`` and ``component_id``, the smallest ``first`` among all fingerprints close to it, directly or through others.
 
-    Returns per row ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
-    the smallest id in its group.  Equal fingerprints are compared once, and a group
-    at one anchor yields links that keep it together, not all its pairs.  Anchors
-    with over ``block_rows`` fingerprints are split into blocks that are compared
-    pair by pair in tasks of their own.  Null and empty texts share fingerprint
-    zero.  Rows without an id get the component of their fingerprint, null if no
-    row with an id is near; repeated rows stay; other columns are ignored.
+    ``distinct`` is read several times; it has each fingerprint ``bits`` once and
+    with it ``first``, a long that no other fingerprint has.
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("the bands find fingerprints that differ in at most 5 bits")
-    marked = checkpointed(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
-    distinct = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")).where("first is not null"))
 
     def replicas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +211,25 @@ def near_duplicates(
 
     links = dealt.repartition("anchor", "pair").sortWithinPartitions("anchor", "pair", "first").mapInArrow(compare, "a long, b long")
     groups = components(links)
-    known = distinct.join(groups, distinct["first"] == groups["node"], "left").select("bits", F.coalesce("component", "first").alias("component_id"))
+    return distinct.join(groups, distinct["first"] == groups["node"], "left").select("bits", F.coalesce("component", "first").alias("component_id"))
+
+
+def near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, block_rows: int = 20_000,
+) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most ``max_bits`` bits (up to 5), directly or through others.
+
+    Returns per row ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
+    the smallest id in its group.  Equal fingerprints are compared once, and a group
+    at one anchor yields links that keep it together, not all its pairs.  Anchors
+    with over ``block_rows`` fingerprints are split into blocks that are compared
+    pair by pair in tasks of their own.  Null and empty texts share fingerprint
+    zero.  Rows without an id get the component of their fingerprint, null if no
+    row with an id is near; repeated rows stay; other columns are ignored.
+    """
+    marked = checkpointed(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
+    distinct = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")).where("first is not null"))
+    known = fingerprint_groups(distinct, max_bits=max_bits, block_rows=block_rows)
     return marked.join(known, "bits", "left").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -74,3 +74,20 @@ def test_packs_every_token_once(spark, tokenizer_file):
     whole = own[own.source.notna()].drop_duplicates(["sequence_id", "doc_id", "doc_start"])
     assert not whole.duplicated(["sequence_id", "source"]).any() and not whole.duplicated(["sequence_id", "cluster"]).any()
     assert packing.pack_documents(lengths.where("false"), 64).count() == 0
+
+
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tokenizer_file):
+    rng = random.Random(5)
+    words = lambda count: [rng.choice("abcdefghij") + str(rng.randint(0, 999)) for _ in range(count)]
+    rows = []
+    for group in range(12):  # made-up texts: each group has one text, each copy with another passage changed
+        text = words(300)
+        for copy in range(4):
+            at = 70 * copy
+            rows.append((4 * group + copy, f"s{4 * group + copy}", " ".join(text[:at] + words(10) + text[at + 10 :])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    lengths = packing.token_lengths(docs, tokenizer_file)
+    capacity = 4 * max(r.n_tokens for r in lengths.collect())
+    found = packing.pack_documents(lengths, capacity, signature_col="signature").toPandas()
+    assert len(found) == len(rows) and found.sequence_id.nunique() < len(rows)
+    assert not found.assign(group=found.doc_id // 4).duplicated(["sequence_id", "group"]).any()
