@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,10 +45,17 @@ class TextModel:
 
 
 def train_text_model(texts: DataFrame, *, text_col: str = "text", language_col: str = "lang", max_rows: int = 4000) -> TextModel:
-    """Trigram counts by language from about ``max_rows`` labelled rows, chosen evenly by a hash of the text."""
-    rows = texts.select(column(text_col).cast("string").alias("text"), F.lower(column(language_col).cast("string")).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, max_rows / max(1, texts.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).repartition(4)
+    """Trigram counts of every language that any row is labelled with.
+
+    Each language is learnt from all its distinct texts or, where it has more, from
+    about ``max_rows`` of them, chosen evenly by a hash of the text.
+    """
+    lang = F.substring_index(F.lower(F.trim(column(language_col).cast("string"))), "-", 1)  # as identify reads declared languages
+    rows = texts.select(column(text_col).cast("string").alias("text"), lang.alias("lang")).where(F.col("text").isNotNull() & ~F.col("lang").isin("", UNKNOWN))
+    found = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))  # one row for each language
+    shares = found.select(F.col("lang").alias("known"), (F.lit(float(max_rows)) / F.col("texts")).alias("share"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * float(1 << 40)
+    sample = rows.join(F.broadcast(shares), (F.col("lang") == F.col("known")) & chosen).select("text", "lang").distinct().repartition(4)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -55,11 +63,11 @@ def train_text_model(texts: DataFrame, *, text_col: str = "text", language_col:
             for text, lang in zip(utf8(batch), batch.column("lang").to_pylist(), strict=True):
                 found.setdefault(lang, np.zeros(_BUCKETS, np.int64))
                 found[lang] += np.bincount(_trigrams(text), minlength=_BUCKETS)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array(list(found), pa.string()), "counts": pa.array([c.tobytes() for c in found.values()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"lang": pa.array(list(found), pa.string()), "counts": pa.array([zlib.compress(c.tobytes(), 1) for c in found.values()], pa.binary())})
 
     total: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(count, "lang string, counts binary").collect():  # four tasks, one row for each language
-        total[row.lang] = total.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
+        total[row.lang] = total.get(row.lang, 0) + np.frombuffer(zlib.decompress(row.counts), np.int64)
     languages = sorted(total)
     return TextModel(languages, np.stack([total[lang] for lang in languages]) if languages else np.zeros((0, _BUCKETS)))
 

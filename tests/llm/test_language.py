@@ -39,3 +39,12 @@ def test_page_evidence_reads_markup_and_address(spark):
     found = {r.doc_id: r for r in language.page_evidence(pages).collect()}
     assert (found[1].declared, found[1].host, found[1].suffix, found[1].text.split()) == ("fr", "www.example.fr", "fr", ["un", "deux"])
     assert found[2][1:] == ("", None, None, None) and found[3].host is None
+
+
+def test_a_rare_language_is_known_in_a_large_table(spark):
+    common = spark.range(3000).selectExpr("concat('the house and the garden number ', id) text", "'en' lang")
+    copies = spark.range(500).selectExpr("'und die der ist nicht mit einer' text", "'de' lang")
+    rare = spark.createDataFrame([("le chat est dans la maison avec les enfants", "FR"), ("das haus und der garten", "de")], "text string, lang string")
+    model = language.train_text_model(common.union(copies).union(rare), max_rows=20)
+    assert model.languages == ["de", "en", "fr", language.UNKNOWN]
+    assert [model.languages[model.score(text).argmax()] for text in (b"les enfants dans la maison", b"das haus und der garten")] == ["fr", "de"]
