@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_FIELDS = 24
-_FIELDS = ", ".join(f"f{k} string" for k in range(MOST_FIELDS))
 _NUMBER = r"[-+]?\d+(?:\.\d+)?"
+_QUOTED = r'"[^"\\]*+(?:(?:""|\\.)[^"\\]*+)*+"'
 
 
 def _fields(line, separator):
-    """The unquoted, trimmed fields of a line, for either separator."""
-    parse = lambda sep: F.from_csv(line, F.lit(_FIELDS), {"sep": sep, "quote": '"', "mode": "PERMISSIVE"})
-    as_array = lambda row: F.array(*(F.trim(row[f"f{k}"]) for k in range(MOST_FIELDS)))
-    return F.when(separator == ";", as_array(parse(";"))).otherwise(as_array(parse(",")))
+    """The unquoted, trimmed fields of a line, however many, for either separator."""
+    parse = lambda sep: F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf"{sep}(\s*+{_QUOTED}[^{sep}]*+|[^{sep}]*+)"), F.lit(1))
+    quoted = lambda field: F.trim(F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'["\\](["\\])', "$1"))
+    plain = lambda field: F.when(field.rlike(f"^{_QUOTED}$"), quoted(field)).otherwise(field)
+    return F.transform(F.when(separator == ";", parse(";")).otherwise(parse(",")), lambda field: plain(F.trim(field)))
 
 
 def read_points(files: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -49,6 +49,17 @@ def test_points_of_uploaded_files(spark):
     assert read_points(table, max_rows=3).where("file_id = 2").count() == 3
 
 
+def test_points_of_files_with_many_columns(spark):
+    names, values = [f"c{k}" for k in range(40)], ['"a, ""b; """', *"1" * 39]
+    head, row = ",".join(names), ",".join(values)
+    files = [
+        (1, f'{head},lat,lon,property_alias\n{row},-10.5,-50.25,"Farm ""A"", north"\n{row},,-50,x'),
+        (2, ";".join([*names, "coords"]) + "\n" + ";".join([*values, ' "-11.5; -51.5" '])),
+    ]
+    found = {r.file_id: (r.reference_id, r.lat, r.lon) for r in read_points(spark.createDataFrame(files, "file_id long, content string")).collect()}
+    assert found == {1: ('Farm "A", north', -10.5, -50.25), 2: ("2:0", -11.5, -51.5)}
+
+
 def test_land_new_files_skips_loaded_hashes(spark):
     incoming = tempfile.mkdtemp(prefix="incoming-")
     target = os.path.join(tempfile.mkdtemp(prefix="landed-"), "table")
