@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landverdict.llm import decontamination, language, packing, quality, secret_scan, simhash, token_counts, token_store
+from landverdict.llm import decontamination, language, packing, quality, repeats, secret_scan, simhash, token_counts, token_store
 from landverdict.streaming.workspace import fresh_folder, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -108,3 +108,10 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language is known, with all their columns."""
     rejected = _document_languages(docs).where("not accepted").select(F.col("doc_id").alias("__rejected")).distinct()
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__rejected")), "left_anti")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    found = repeats.cut_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
