@@ -104,7 +104,7 @@ def _ranks(sampled: int, length: int, keep: bool) -> Callable[[Iterable[pa.Recor
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 20_000 if keep else 1000):
+        for batch in small_batches(batches):
             passages, docs = utf8(batch, "passage"), batch.column("doc_id")
             found = list(_runs(passages, sampled, length))
             if not found:
@@ -214,8 +214,10 @@ def cut_repeats(docs: DataFrame, length: int = 100, *, id_col: str = "doc_id", t
     undecided = _with_runs(texts, found.where("open"), "inner").select("doc_id", "version", F.explode(passages).alias("own")).select("doc_id", "version", "own.*")
     while sampled < length:
         sampled = min(2 * sampled, length)
-        found = _written(_sorted_out(undecided.mapInArrow(_ranks(sampled, length, keep=True), f"{schema}, passage binary")))
+        keep = sampled < length
+        found = _written(_sorted_out(undecided.mapInArrow(_ranks(sampled, length, keep), schema + ", passage binary" * keep)))
         repeated = repeated.unionByName(found.where("not open").drop("passage"))
-        undecided = found.where("open").select("doc_id", "version", "start", "passage")
+        if keep:
+            undecided = found.where("open").select("doc_id", "version", "start", "passage")
     schema = "doc_id long, n_bytes long, spans array<struct<first:long,end:long>>, kept binary"
     return _with_runs(texts, repeated, "left").mapInArrow(_cut(length), schema)
