@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landverdict.llm import decontamination, language, packing, quality, repeats, secret_scan, simhash, token_counts, token_store
+from landverdict.llm import collocations, decontamination, language, packing, quality, repeats, secret_scan, simhash, token_counts, token_store
 from landverdict.streaming.workspace import fresh_folder, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -115,3 +115,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.cut_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language, with the counts that their scores come from."""
+    return collocations.collocations(_table(spark, folder, "documents"))
