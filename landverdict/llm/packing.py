@@ -7,13 +7,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landverdict.llm import minhash, simhash
-from landverdict.llm.tables import checkpointed, column, small_batches, texts, utf8
+from landverdict.llm.tables import checkpointed, column, small_batches
 from landverdict.llm.token_store import encoder
+from landverdict.llm.word_encoder import Words
 
 _EMPTY = 1  # bit that no bin has and every document asks for: it keeps searches off lengths without a bin
 
@@ -167,6 +169,19 @@ def pack_documents(
     return dealt.mapInArrow(fill, "sequence_id long, doc_id long, doc_start long, n_tokens long, offset long")
 
 
+def _shingles(words: Words) -> Iterator[np.ndarray]:
+    """Per text the hashes of its shingles of four words, A to Z in lower case; fewer words make one shingle."""
+    hashes = np.array([xxhash.xxh64_intdigest(word.encode("utf-8", "replace").lower()) for word in words.distinct], np.uint64)[words.place]
+    for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+        own = hashes[start:end]
+        size = min(len(own), simhash.SHINGLE_WORDS)
+        joined = np.zeros(len(own) - size + 1 if size else 0, np.uint64)
+        for place in range(size):
+            joined = (joined ^ own[place : place + len(joined)]) * np.uint64(0x9E3779B97F4A7C15)
+            joined ^= joined >> np.uint64(32)
+        yield joined
+
+
 def token_lengths(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Per document ``doc_id``, ``source``, ``n_tokens`` (an end mark included), ``cluster`` and ``signature``.
 
@@ -178,10 +193,10 @@ def token_lengths(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            counts = [len(ids) // 4 + 1 for ids in encoder(tokenizer_file).encode(texts(batch))]
+            words = Words(batch.column("text"))
+            counts = encoder(tokenizer_file).token_counts(words) + 1
             bits, signatures = [], []
-            for text in utf8(batch):
-                hashes = simhash.shingles(text)
+            for hashes in _shingles(words):
                 bits.append(simhash.majority(hashes))
                 signatures.append(minhash.signature(hashes))
             bits = np.array(bits, np.uint64).view(np.int64)
