@@ -8,6 +8,7 @@ in ``plans`` (jobs), ``operators`` (reusable operators), ``functions``
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from .plans import satellite as SAT
 from .plans import social as SOC
 from .plans import staging as S
 from .plans import verdict as V
+from .plans import zonal as Z
 from .plans.pipeline import Pipeline
 from .sources import ingest as ING
 from .sources.landing import SCHEMAS, Landing, table_path
@@ -293,6 +295,48 @@ def readings_by_grid_cell(spark: SparkSession, d: str) -> DataFrame:
     return SAT.read_readings_by_cell(spark, folder)
 
 
+def _kept_by_cell(readings: DataFrame) -> DataFrame:
+    """Written with one folder for each grid cell, then read back."""
+    folder = fresh_folder(work_root(readings.sparkSession), "readings-by-cell")
+    SAT.write_readings_by_cell(readings, folder)
+    return SAT.read_readings_by_cell(readings.sparkSession, folder, readings.schema)
+
+
+def satellite_readings_from_tiles(spark: SparkSession, d: str, end: dt.date | None = None) -> DataFrame:
+    """Terrain and vegetation readings of each parcel, taken from the elevation and image tiles."""
+    P = Pipeline(spark, d)
+    tiles, images = (spark.read.parquet(table_path(d, name)) for name in ("elevation_tiles", "image_tiles"))
+    return _kept_by_cell(Z.parcel_readings(P.parcels, P.grid_cells, tiles, images, end))
+
+
+def margin_readings_from_images(spark: SparkSession, d: str, end: dt.date | None = None) -> DataFrame:
+    """Vegetation of each parcel's water margins alone, taken from the image tiles."""
+    P = Pipeline(spark, d)
+    margins = O.margin_zone_union_area(P.parcels, P.water_zones, P.p)
+    return _kept_by_cell(Z.margin_readings(margins, P.parcels, P.water_zones, P.grid_cells, spark.read.parquet(table_path(d, "image_tiles")), end))
+
+
+def zonal_topography_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Heights and slopes of the parcels that elevation tiles cover, with the number of pixels."""
+    tiles = spark.read.parquet(table_path(d, "elevation_tiles"))
+    found = Z.zonal_figures(Z.shape_runs(Pipeline(spark, d).parcels, "property_id"), Z.terrain_layers(tiles))
+    return found.where("elevation_pixels > 0").select(
+        F.col("key").alias("property_id"), "elevation_min", "elevation_max", F.col("slope_mean").alias("slope_degrees_mean"),
+        F.col("slope_max").alias("slope_degrees_max"), F.col("elevation_pixels").alias("pixels"),
+    )
+
+
+def zonal_vegetation_composite(spark: SparkSession, d: str) -> DataFrame:
+    """Vegetation index of the parcels and water margins that clear images cover, with the number of pixels."""
+    P, images = Pipeline(spark, d), spark.read.parquet(table_path(d, "image_tiles"))
+    layer = Z.vegetation_layer(images, Z.last_image_day(images))
+    kinds = {"PARCEL": (P.parcels, "property_id"), "WATER_MARGIN": (P.water_zones, "zone_key")}
+    runs = [Z.shape_runs(shapes, key).withColumn("key", F.concat(F.lit(f"{kind} "), "key")) for kind, (shapes, key) in kinds.items()]
+    found = Z.zonal_figures(runs[0].unionByName(runs[1]), layer).where("ndvi_pixels > 0")
+    kind, shape = F.substring_index("key", " ", 1), F.expr("substring(key, instr(key, ' ') + 1)")
+    return found.select(shape.alias("shape_id"), kind.alias("shape_kind"), "ndvi_mean", "ndvi_max", F.col("ndvi_pixels").alias("pixels"))
+
+
 # quality
 
 def dq_parcel_key_collisions(spark: SparkSession, d: str) -> DataFrame:

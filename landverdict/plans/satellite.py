@@ -116,8 +116,7 @@ def write_readings_by_cell(readings: DataFrame, folder: str, spread_per_cell: in
     readings.repartition("grid_id", salt).write.mode("errorifexists").partitionBy("grid_id").parquet(folder)
 
 
-def read_readings_by_cell(spark, folder: str) -> DataFrame:
+def read_readings_by_cell(spark, folder: str, schema=SCHEMAS["topo_readings"]) -> DataFrame:
     """All cell folders read back as one table; grid_id kept as text."""
-    schema = SCHEMAS["topo_readings"]
     df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
     return df.select(*schema.fieldNames())
