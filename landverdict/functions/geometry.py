@@ -87,6 +87,11 @@ def _ring_coords(text: str):
     return xy[:, 0], xy[:, 1]
 
 
+def text_body(text):
+    """The coordinates of a WKT string, with their outer parentheses."""
+    return _HEAD_RE.match(text).group(3)
+
+
 def parse_wkt_text(text):
     """Parse one WKT string to (kind, problem, xs, ys, ends); xs None unless polygonal."""
     if text is None:

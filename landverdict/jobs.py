@@ -20,6 +20,7 @@ from .plans import deforestation as D
 from .plans import embargo_reports as ER
 from .plans import geometry_prep as GP
 from .plans import lookup as LK
+from .plans import margins as MZ
 from .plans import overlays as O
 from .plans import report as RP
 from .plans import satellite as SAT
@@ -316,6 +317,18 @@ def margin_readings_from_images(spark: SparkSession, d: str, end: dt.date | None
     return _kept_by_cell(Z.margin_readings(margins, P.parcels, P.water_zones, P.grid_cells, spark.read.parquet(table_path(d, "image_tiles")), end))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Written to a fresh folder and read back."""
+    folder = fresh_folder(work_root(df.sparkSession), name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def margin_zones_from_water(spark: SparkSession, d: str) -> DataFrame:
+    """Protection margins drawn around the rivers and lakes of the state, written as a table with text outlines."""
+    return _written(MZ.margin_zones(spark.read.parquet(table_path(d, "water_bodies"))), "margin-zones")
+
+
 def zonal_topography_stats(spark: SparkSession, d: str) -> DataFrame:
     """Heights and slopes of the parcels that elevation tiles cover, with the number of pixels."""
     tiles = spark.read.parquet(table_path(d, "elevation_tiles"))
