@@ -26,6 +26,7 @@ DEG = math.pi / 180.0
 AREA_FACTOR_M2 = EARTH_RADIUS_M * EARTH_RADIUS_M * DEG
 
 _PAIR_CHUNK = 512
+_NOISE_HA = 1e-9  # what rounding can leave of outlines that only touch
 
 
 def edges(xs, ys, ends):
@@ -50,7 +51,10 @@ def _band_edges(e, ylo, yhi, xhi=None):
     keep = (np.maximum(y0, y1) > ylo) & (np.minimum(y0, y1) < yhi) & (y0 != y1)
     if xhi is not None:
         keep &= np.minimum(x0, x1) <= xhi
-    return x0[keep], y0[keep], x1[keep], y1[keep]
+    x0, y0, x1, y1 = x0[keep], y0[keep], x1[keep], y1[keep]
+    # from the lower end up, so that an edge shared by two outlines is computed alike for both
+    down = y0 > y1
+    return np.where(down, x1, x0), np.where(down, y1, y0), np.where(down, x0, x1), np.where(down, y0, y1)
 
 
 def _crossing_heights(e, ylo, yhi):
@@ -273,8 +277,7 @@ def intersection_area_ha(ax, ay, aends, bx, by, bends):
     ay_s, by_s = to_area_plane(ay), to_area_plane(by)
     a_box, b_box = _bbox(ax, ay_s), _bbox(bx, by_s)
     box = (max(a_box[0], b_box[0]), max(a_box[1], b_box[1]), min(a_box[2], b_box[2]), min(a_box[3], b_box[3]))
-    a = covered_length_area([[edges(ax, ay_s, aends)], [edges(bx, by_s, bends)]], box)
-    return a * AREA_FACTOR_M2 / 1e4
+    return _hectares(covered_length_area([[edges(ax, ay_s, aends)], [edges(bx, by_s, bends)]], box))
 
 
 def clipped_union_area_ha(px, py, pends, zones):
@@ -299,8 +302,23 @@ def clipped_union_area_ha(px, py, pends, zones):
     if not members:
         return 0.0
     box = (max(p_box[0], zx_lo), max(p_box[1], zy_lo), min(p_box[2], zx_hi), min(p_box[3], zy_hi))
-    a = covered_length_area([[edges(px, py_s, pends)], members], box)
-    return a * AREA_FACTOR_M2 / 1e4
+    return _hectares(covered_length_area([[edges(px, py_s, pends)], members], box))
+
+
+def _hectares(area):
+    """An area of the equal-area plane in hectares; 0 if it is no more than rounding leaves."""
+    found = area * AREA_FACTOR_M2 / 1e4
+    return found if found > _NOISE_HA else 0.0
+
+
+def common_area_ha(groups):
+    """Area (ha) inside all groups, each the union of outlines (xs, ys, ends) in the equal-area plane."""
+    if not all(groups):
+        return 0.0
+    boxes = [[_bbox(xs, ys) for xs, ys, _ in group] for group in groups]
+    low = [max(min(box[k] for box in group) for group in boxes) for k in (0, 1)]
+    high = [min(max(box[k] for box in group) for group in boxes) for k in (2, 3)]
+    return _hectares(covered_length_area([[edges(*shape) for shape in group] for group in groups], (*low, *high)))
 
 
 def _orient(ax, ay, bx, by, cx, cy):

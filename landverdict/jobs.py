@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .params import DEFAULT
+from .plans import breaches as BR
 from .plans import checks as CK
 from .plans import deforestation as D
 from .plans import embargo_reports as ER
 from .plans import geometry_prep as GP
+from .plans import history as H
 from .plans import lookup as LK
 from .plans import margins as MZ
 from .plans import overlays as O
@@ -281,6 +284,43 @@ def compliance_verdict(spark: SparkSession, d: str) -> DataFrame:
     return Pipeline(spark, d).verdict.select(*V.VERDICT_COLUMNS)
 
 
+YEAR_START = dt.datetime(2025, 1, 1)
+
+
+def verdict_changes(spark: SparkSession, d: str, since: dt.datetime = YEAR_START) -> DataFrame:
+    """Parcels whose verdict changed since a load time (UTC), with status and risks before and after."""
+    return H.verdict_changes(Pipeline(spark, d, until=since).verdict, Pipeline(spark, d).verdict)
+
+
+def dq_outdated_verdict(spark: SparkSession, d: str, published_at: dt.datetime = YEAR_START) -> DataFrame:
+    """Parcels whose verdict as of a load time (UTC) no longer fits today's embargo and deforestation evidence."""
+    P = Pipeline(spark, d)
+    return H.outdated_verdicts(Pipeline(spark, d, until=published_at).verdict, P.verdict, P.deforestation_summary, P.p)
+
+
+def deforestation_inside_embargo(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts detected inside areas already under an active embargo: hectares, embargoes, first date and tax ids."""
+    P = Pipeline(spark, d)
+    return BR.deforestation_inside_embargo(GP.alert_geometries(P.landing.alert_shapes), P.embargo_geoms, P.p)
+
+
+def redrawn_parcels(spark: SparkSession, d: str) -> DataFrame:
+    """Parcels whose redrawn outline leaves out land once declared, and how much of it is embargoed or cleared."""
+    P = Pipeline(spark, d)
+    return BR.redrawn_parcels(P.landing.parcel_register, P.embargo_geoms, GP.alert_geometries(P.landing.alert_shapes), P.p)
+
+
+def parcel_reserve_rate_by_biome_overlap(spark: SparkSession, d: str) -> DataFrame:
+    """Legal-reserve rate of each parcel from the biome that covers most of its area."""
+    P = Pipeline(spark, d)
+    return O.reserve_rate_by_overlap(P.parcels, P.biomes, P.p)
+
+
+def certified_name_match_review(spark: SparkSession, d: str) -> DataFrame:
+    """For review by hand: every forced-labour farm name that a certified parcel matched, and the employers behind it."""
+    return SOC.certified_name_match_review(Pipeline(spark, d).labor_bridge)
+
+
 # satellite work
 
 def satellite_refresh_worklist(spark: SparkSession, d: str) -> DataFrame:
@@ -422,8 +462,9 @@ def point_lookup_response(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_reserve_rate_matches_biome(spark: SparkSession, d: str) -> DataFrame:
-    """Legal-reserve rows whose rate does not fit their biome."""
-    return CK.dq_reserve_rate_matches_biome(Pipeline(spark, d).legal_reserve)
+    """Parcels whose reserve rate differs from that of the biome covering most of them."""
+    P = Pipeline(spark, d)
+    return CK.dq_reserve_rate_matches_biome(P.legal_reserve, O.reserve_rate_by_overlap(P.parcels, P.biomes, P.p))
 
 
 def dq_margin_width_by_order(spark: SparkSession, d: str) -> DataFrame:
@@ -432,7 +473,7 @@ def dq_margin_width_by_order(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_low_confidence_social(spark: SparkSession, d: str) -> DataFrame:
-    """Labour matches feeding the verdict with confidence other than HIGH or MEDIUM."""
+    """Parcels linked to forced labour by a contained farm name only."""
     return CK.dq_low_confidence_social(Pipeline(spark, d).social_risk)
 
 
@@ -446,6 +487,18 @@ def facet_values(spark: SparkSession, d: str) -> DataFrame:
     return RP.facet_values(Pipeline(spark, d).verdict)
 
 
+def facet_values_by_biome(spark: SparkSession, d: str) -> DataFrame:
+    """The cities and statuses on offer in each biome, with parcel counts."""
+    return RP.facet_values_by_biome(Pipeline(spark, d).verdict)
+
+
+def report_selection(spark: SparkSession, d: str, biomes: Sequence[str] = ("AMAZÔNIA",), only_deforested: bool = True, **filters) -> DataFrame:
+    """The verdict narrowed by a reader's filters; by default deforested parcels of the Amazon."""
+    P = Pipeline(spark, d)
+    chosen = RP.report_selection(P.verdict, P.parcels, biomes=biomes, only_deforested=only_deforested, **filters)
+    return chosen.select("property_id", "final_eligibility_status", "city", "biome_name", "area_ha", "mapbiomas_deforested_ha", "rl_deficit_ha")
+
+
 def report_kpis(spark: SparkSession, d: str) -> DataFrame:
     """Report totals per city: parcels, eligible, blocked, warned, area, embargoed and deforested ha."""
     return RP.report_kpis(Pipeline(spark, d).verdict)

@@ -110,11 +110,11 @@ def dq_name_match_explosion(bridge: DataFrame, params: Params = DEFAULT, exclude
     )
 
 
-def dq_reserve_rate_matches_biome(reserve: DataFrame) -> DataFrame:
-    """Legal-reserve rows whose rate does not fit their biome."""
-    from .geometry_prep import reserve_rate
-
-    return reserve.filter(~F.col("legal_reserve_perc").eqNullSafe(reserve_rate("biome_name")))
+def dq_reserve_rate_matches_biome(reserve: DataFrame, by_overlap: DataFrame) -> DataFrame:
+    """Parcels whose reserve rate, taken from the biome at their centroid, isn't that of the biome covering most of them."""
+    most = by_overlap.select("property_id", F.col("biome_name").alias("most_covering_biome"), F.col("legal_reserve_perc").alias("expected_perc"))
+    rows = reserve.select("property_id", "biome_name", "legal_reserve_perc").join(most, "property_id")
+    return rows.where(~F.col("legal_reserve_perc").eqNullSafe(F.col("expected_perc")))
 
 
 def dq_margin_width_by_order(water_zones: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def dq_margin_width_by_order(water_zones: DataFrame) -> DataFrame:
 
 
 def dq_low_confidence_social(social: DataFrame) -> DataFrame:
-    """Labour matches feeding the verdict must be HIGH or MEDIUM confidence."""
-    return social.filter(~F.col("match_confidence").isin("HIGH", "MEDIUM"))
+    """Parcels linked to forced labour by a contained farm name only, which needs a look by hand."""
+    return social.filter(F.col("match_confidence") != "HIGH")
 
 
 def dq_verdict_rules(verdict: DataFrame, tagged: DataFrame, parcels: DataFrame, params: Params = DEFAULT) -> DataFrame:

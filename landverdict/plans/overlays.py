@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.text import number_text
+from ..functions import kernels as K
+from ..operators import pieces as PC
 from ..operators import spatial as SP
 from ..operators.dedup import best_per_key
 from ..params import DEFAULT, Params
@@ -37,18 +39,15 @@ def territory_shapes(traditional_lands: DataFrame) -> DataFrame:
 
 def territory_overlap_blocks(parcels: DataFrame, territories: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Parcels overlapping traditional territories by more than the minimum, with detail."""
-    hits = SP.overlay_join(
-        parcels, territories, "property_id", "ref_key", p.fine_cell_deg, p.territory_min_overlap_ha,
-        right_extra=("territory_type", "territory_code", "territory_name"),
-    )
-    detail = hits.select(
-        "l_id",
-        F.col("r_territory_type").alias("restriction_type"),
-        F.col("r_territory_code").alias("restriction_id"),
-        F.col("r_territory_name").alias("restriction_name"),
+    hits = PC.overlap_areas(parcels, territories, ["property_id"], ["territory_type", "territory_code", "territory_name"], p.fine_cell_deg)
+    detail = hits.where(F.col("overlap_ha") > p.territory_min_overlap_ha).select(
+        "property_id",
+        F.col("territory_type").alias("restriction_type"),
+        F.col("territory_code").alias("restriction_id"),
+        F.col("territory_name").alias("restriction_name"),
         "overlap_ha",
     )
-    return detail.groupBy(F.col("l_id").alias("property_id")).agg(
+    return detail.groupBy("property_id").agg(
         F.array_sort(
             F.collect_list(F.struct("restriction_type", "restriction_id", "restriction_name", "overlap_ha"))
         ).alias("overlaps_details"),
@@ -57,13 +56,21 @@ def territory_overlap_blocks(parcels: DataFrame, territories: DataFrame, p: Para
     )
 
 
+def cells_of(shapes: DataFrame, columns: list[str], p: Params = DEFAULT) -> DataFrame:
+    """Large outlines as pieces of one cell each, with their boxes; the nearest piece is as near as the outline."""
+    pieces = PC.cut_to_cells(shapes, columns, p.fine_cell_deg, flat=False)
+    return pieces.select(
+        *columns, "xs", "ys", "ends", F.array_min("xs").alias("xmin"), F.array_min("ys").alias("ymin"), F.array_max("xs").alias("xmax"), F.array_max("ys").alias("ymax")
+    )
+
+
 def nearest_biome(parcels: DataFrame, biomes: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Nearest biome within the search radius of each parcel centroid (ties: lower code)."""
     pts = parcels.select("property_id", F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat")).filter(
         F.col("lon").isNotNull()
     )
     near = SP.nearest_within(
-        pts, biomes, "property_id", "biome_code", p.biome_max_distance_m, p.coarse_cell_deg, right_extra=("biome_name",)
+        pts, cells_of(biomes, ["biome_code", "biome_name"], p), "property_id", "biome_code", p.biome_max_distance_m, p.fine_cell_deg, right_extra=("biome_name",)
     )
     best = best_per_key(near, ["l_id"], ["distance_m", "r_id"])
     return best.select(
@@ -164,7 +171,9 @@ def certified_reference_match(certs: DataFrame, references: DataFrame, p: Params
     pts = certs.select("property_id", F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat")).filter(
         F.col("lon").isNotNull()
     )
-    near = SP.nearest_within(pts, biomes, "property_id", "ref_key", p.biome_max_distance_m, p.coarse_cell_deg).select(
+    near = SP.nearest_within(pts, cells_of(biomes, ["ref_key"], p), "property_id", "ref_key", p.biome_max_distance_m, p.fine_cell_deg).groupBy("l_id", "r_id").agg(
+        F.min("distance_m").alias("distance_m")
+    ).select(
         "l_id", "r_id", F.col("distance_m").alias("score")
     )
     touch = SP.intersects_join(certs, blocks, "property_id", "ref_key", p.fine_cell_deg).select(
@@ -226,29 +235,31 @@ def certified_to_register_match(certs: DataFrame, parcels: DataFrame, p: Params
 def margin_zone_union_area(parcels: DataFrame, zones: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Per parcel: area of parcel ∩ (union of margin zones), overlapping zones counted once.
 
-    The cell join finds parcel × zone pairs with positive overlap; each
-    parcel's zones are then unioned by the slab sweep in ``applyInPandas``
-    grouped by parcel - memory is bounded by one parcel's zones.
+    The union is taken in each grid cell, so no task holds all zones of a parcel.
     """
-    pairs = SP.shape_pairs(parcels, zones, "property_id", "zone_key", p.fine_cell_deg)
-    area = G.intersection_area_ha("l_xs", "l_ys", "l_ends", "r_xs", "r_ys", "r_ends")
-    hits = pairs.withColumn("overlap_ha", area).filter(F.col("overlap_ha") > 0)
-    groups = hits.select(
-        "l_id", F.col("r_xs").alias("z_xs"), F.col("r_ys").alias("z_ys"), F.col("r_ends").alias("z_ends"),
-        F.col("l_xs").alias("p_xs"), F.col("l_ys").alias("p_ys"), F.col("l_ends").alias("p_ends"),
-    )
-
-    def union_area(pdf):
-        import pandas as pd
+    count = PC.overlap_areas(parcels, zones, ["property_id"], ["zone_key"], p.fine_cell_deg).groupBy("property_id").agg(F.count("*").alias("zone_count"))
+    own = PC.cut_to_cells(parcels, ["property_id"], p.fine_cell_deg).withColumn("role", F.lit("parcel"))
+    wet = PC.cut_to_cells(zones, ["zone_key"], p.fine_cell_deg).drop("zone_key").join(own.select("property_id", "cell"), "cell").withColumn("role", F.lit("zone"))
+    inside = lambda pieces: K.common_area_ha([pieces.get("parcel", []), pieces.get("zone", [])])
+    area = PC.areas_by_cell(own.join(wet.select("property_id", "cell").distinct(), ["property_id", "cell"], "left_semi").unionByName(wet), "property_id", {"margin_area_ha": inside})
+    return area.join(count, "property_id")
 
-        from ..functions import kernels as K
 
-        first = pdf.iloc[0]
-        zone_list = [(x, y, e) for x, y, e in zip(pdf["z_xs"], pdf["z_ys"], pdf["z_ends"])]
-        a = K.clipped_union_area_ha(first["p_xs"], first["p_ys"], first["p_ends"], zone_list)
-        return pd.DataFrame({"property_id": [first["l_id"]], "margin_area_ha": [a], "zone_count": [len(pdf)]})
+def reserve_rate_by_overlap(parcels: DataFrame, biomes: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Legal-reserve rate and required reserve from the biome that covers most of each parcel.
 
-    return groups.groupBy("l_id").applyInPandas(union_area, "property_id string, margin_area_ha double, zone_count bigint")
+    Shares that differ by less than a millionth of the parcel tie; the lower biome
+    code wins.  Parcels outside all biomes keep their row without a rate.
+    """
+    shares = PC.overlap_areas(parcels, biomes, ["property_id"], ["biome_code", "biome_name"], p.fine_cell_deg)
+    listed = shares.groupBy("property_id").agg(F.collect_list(F.struct("biome_code", "biome_name", "overlap_ha")).alias("found"), F.max("overlap_ha").alias("most"))
+    near = F.filter("found", lambda b: b["overlap_ha"] >= F.col("most") - F.col("geometry_area_ha") * 1e-6)
+    best = parcels.select("property_id", "area_ha", "geometry_area_ha").join(listed, "property_id", "left").withColumn("best", F.array_min(near))
+    rate = reserve_rate(F.col("best.biome_name"))
+    return best.select(
+        "property_id", "best.biome_code", "best.biome_name", F.coalesce("best.overlap_ha", F.lit(0.0)).alias("overlap_ha"),
+        rate.alias("legal_reserve_perc"), (F.col("area_ha") * rate).alias("required_rl_ha"),
+    )
 
 
 def water_zone_shapes(zones_staged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ read them.  Everything else stays one lazy plan for Catalyst to optimise.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ from . import verdict as V
 class Pipeline:
     def __init__(self, spark: SparkSession, landing_dir: str, params: Params = DEFAULT,
                  topography: DataFrame | None = None, margin: DataFrame | None = None,
-                 alert_crossings: DataFrame | None = None):
+                 alert_crossings: DataFrame | None = None, until: dt.datetime | None = None):
         self.spark = spark
-        self.landing = Landing(spark, landing_dir)
+        self.landing = Landing(spark, landing_dir, until)
         self.p = params
         self._topography = topography
         self._margin = margin

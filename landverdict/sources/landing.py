@@ -8,9 +8,11 @@ Parquet scan prune columns and push filters.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -119,20 +121,26 @@ def read_landing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy accessor for the landed tables of one folder: ``Landing(spark, d).parcel_register``."""
+    """Lazy accessor for the landed tables of one folder: ``Landing(spark, d).parcel_register``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``until`` (a UTC time) every table is as it was then: rows loaded later are left out.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, until: dt.datetime | None = None):
         # register times are UTC; text timestamps without an offset must parse as UTC
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base_dir = base_dir
+        self.until = until
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_landing(self.spark, self.base_dir, name)
+            rows = read_landing(self.spark, self.base_dir, name)
+            # as text, so that the time zone of the machine doesn't matter
+            self._cache[name] = rows if self.until is None else rows.where(F.col("ingested_at") <= F.lit(self.until.isoformat(sep=" ")).cast("timestamp"))
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:
