@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,11 +160,38 @@ def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     return texts.join(lists, F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("version") == F.col("__version")), how)
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the way to their runs."""
+    for batch in small_batches(batches):
+        compress = zstandard.ZstdCompressor(level=3).compress
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(map(compress, utf8(batch, "passage")), pa.binary())], batch.schema.names)
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [decompress(text) for text in batch.column("passage").to_pylist()]
+
+
+def _undecided(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The passages that hold all strings of each run."""
+
+    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 200):
+            sizes, runs = np.diff(batch.column("runs").offsets.to_numpy()), batch.column("runs").flatten()
+            start, count = (runs.field(name).to_numpy() for name in ("start", "count"))
+            texts, number = _unpacked(batch), np.repeat(np.arange(len(sizes)), sizes)
+            own = [texts[n][a:b] for n, a, b in zip(number.tolist(), start.tolist(), (start + count + length - 1).tolist(), strict=True)]
+            rows = batch.select(["doc_id", "version"]).take(pa.array(number))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(start), pa.array(own, pa.binary())], ["doc_id", "version", "start", "passage"])
+
+    return passages
+
+
 def _cut(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             spans, kept, sizes = [], [], []
-            for text, runs in zip(utf8(batch, "passage"), batch.column("runs"), strict=True):
+            for text, runs in zip(_unpacked(batch), batch.column("runs"), strict=True):
                 own, rest, at = [], [], 0
                 if runs.is_valid:
                     start, count = (runs.values.field(c).to_numpy() for c in ("start", "count"))
@@ -210,8 +238,8 @@ def cut_repeats(docs: DataFrame, length: int = 100, *, id_col: str = "doc_id", t
     schema = "rank long, around long, doc_id long, place long"
     found = _written(_sorted_out(texts.withColumn("start", F.lit(0).cast("long")).mapInArrow(_ranks(sampled, length, keep=False), schema)))
     repeated = found.where("not open")
-    passages = F.transform("runs", lambda r: F.struct(r["start"].alias("start"), F.substring("passage", r["start"].cast("int") + 1, r["count"].cast("int") + length - 1).alias("passage")))
-    undecided = _with_runs(texts, found.where("open"), "inner").select("doc_id", "version", F.explode(passages).alias("own")).select("doc_id", "version", "own.*")
+    packed = texts.mapInArrow(_packed, "doc_id long, version long, passage binary")
+    undecided = _with_runs(packed, found.where("open"), "inner").mapInArrow(_undecided(length), "doc_id long, version long, start long, passage binary")
     while sampled < length:
         sampled = min(2 * sampled, length)
         keep = sampled < length
@@ -220,4 +248,4 @@ def cut_repeats(docs: DataFrame, length: int = 100, *, id_col: str = "doc_id", t
         if keep:
             undecided = found.where("open").select("doc_id", "version", "start", "passage")
     schema = "doc_id long, n_bytes long, spans array<struct<first:long,end:long>>, kept binary"
-    return _with_runs(texts, repeated, "left").mapInArrow(_cut(length), schema)
+    return _with_runs(packed, repeated, "left").mapInArrow(_cut(length), schema)
