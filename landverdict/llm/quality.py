@@ -58,6 +58,8 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, *, hidden:
     score one half lies where about the share ``prior`` of unlabelled texts is above
     it, in the widest gap between outputs there.
     """
+    if not len(positives) or not len(unlabelled):  # nothing to learn: every text is as good as the share says
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), [np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), np.array([np.log(prior / (1 - prior))])])
     rng = np.random.default_rng(seed)
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-2
     positives, unlabelled = (positives - mean) / scale, (unlabelled - mean) / scale
@@ -109,13 +111,15 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     """Learn from at most about ``max_rows`` documents labelled 1 and twice as many of any kind.
 
     Pass only rows that may be learnt from.  The share of good documents is that
-    among the labelled rows; their texts are used only where the label is 1.
+    among the labelled rows; their texts are used only where the label is 1.  Without
+    documents or good labels all texts get the same score.  Null texts count as empty,
+    labels other than 0 and 1 are ignored, and repeated rows count again.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text"))
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label")).where("label in (0, 1)")
     prior, good = marks.agg(F.avg("label"), F.sum("label")).first()
     if not good:
-        raise ValueError("there are no good documents to learn from")
+        return fit(np.zeros((0, FEATURES)), np.zeros((0, FEATURES)), 0.5)
     trusted = F.broadcast(_chosen(marks.where("label = 1"), good, max_rows).select("id").distinct())  # at most about max_rows numbers
     positives = _measured(texts.join(trusted, "id", "left_semi"))
     return fit(positives, _measured(_chosen(texts, docs.count(), 2 * max_rows)), float(np.clip(prior, 0.01, 0.99)))

@@ -19,3 +19,12 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     scores = sorted(quality.score_quality(odd, model).collect(), key=str)
     assert len(scores) == 3 and scores[0].score == scores[1].score and all(0 <= r.score <= 1 for r in scores)
     assert quality.score_quality(odd.where("false"), model).count() == 0
+
+
+def test_nothing_to_learn_from(spark):
+    docs, labels = (spark.createDataFrame([], schema) for schema in ("doc_id long, text string", "doc_id long, quality int"))
+    some = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    marked = spark.createDataFrame([(7, 1), (8, 0)], "doc_id long, quality int")
+    assert quality.score_quality(docs, quality.train(docs, labels)).collect() == []
+    for known in (labels, marked):
+        assert {r.score for r in quality.score_quality(some, quality.train(some, known)).collect()} == {0.5}
