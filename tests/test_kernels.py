@@ -102,7 +102,9 @@ def test_intersection_properties(seed, n, dx, dy):
 @settings(max_examples=30, deadline=None)
 @given(st.integers(0, 10_000), st.integers(3, 40))
 def test_simple_polygon_area_matches_shoelace(seed, n):
-    xs, ys, ends = _poly(seed, n, 0.0, 0.0)
+    rng = np.random.default_rng(seed)
+    turn, far = 2 * np.pi * (np.arange(n) + rng.uniform(0, 0.9, n)) / n, rng.uniform(0.1, 1, n)  # never crosses itself
+    xs, ys, ends = far * np.cos(turn), far * np.sin(turn), [n]
     shoelace = 0.5 * abs(np.sum(xs * np.roll(ys, -1) - np.roll(xs, -1) * ys))
     assert math.isclose(K.area_centroid(xs, ys, ends)[0], shoelace, rel_tol=1e-9)
 
