@@ -25,7 +25,7 @@ from landverdict.llm.tables import checkpointed, column, small_batches
 _NODE = pa.schema(
     [("id", pa.binary()), ("parent", pa.binary()), ("depth", pa.int64()), ("size", pa.int64()), ("conv_id", pa.int64()), ("parent_conv_id", pa.int64()),
      ("n_convs", pa.int64()), ("n_children", pa.int64()), ("n_leaves", pa.int64()), ("saved", pa.int64()), ("ends", pa.string()), ("open", pa.bool_())]
-)
+)
 _NODE_SQL = (
     "id binary, parent binary, depth long, size long, conv_id long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved long, ends string, open boolean"
 )

@@ -101,7 +101,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(
             {"symbol": pa.array([*symbols.view(np.int64).tolist(), *[0] * len(totals)], pa.int64()), "lang": pa.array([*lang, *totals], pa.string()),
              "word": pa.array([*known, *[None] * len(totals)], pa.string()), "n": pa.array([*counts.tolist(), *totals.values()], pa.int64())}
-        )
+        )
 
 
 def _ranges(rows: np.ndarray, bits: int) -> np.ndarray:
