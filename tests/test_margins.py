@@ -27,7 +27,7 @@ def test_closed_forms(spark):
         (3, "RIVER", None, f"LINESTRING (-55 -12, -55 {-12 + km}, -55 -12)"),
         (4, "RIVER", 3, f"MULTILINESTRING ((-55 -12, -55 {-12 + km}), (-54 -12, -54 {-12 + km}))"),
         (5, "RIVER", 4, "LINESTRING (-40 -12, -41 -12)"), (6, "RIVER", 4, "LINESTRING (-55 -12, -5"), (7, "LAKE", None, None), (8, "LAKE", None, "POINT (-55 -12)"),
-    )
+    )
     assert found.keys() == {1, 2, 3, 4}
     line = lambda length, width: (2 * length * width + math.pi * width**2) / 1e4
     assert found[1].area_ha == pytest.approx(line(5000, 30), rel=0.01) and found[1].app_width_m == 30

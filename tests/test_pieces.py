@@ -87,7 +87,7 @@ def test_clearing_inside_embargoes(spark):
         ("a", "7", day(2015, 1, 1), True, "POLYGON", *_square(-55, -12, 0.01)), ("b", None, day(2012, 1, 1), True, "POLYGON", *_square(-55, -12, 0.01)),
         ("c", "5", day(2020, 1, 2), True, "POLYGON", *_square(-55, -12, 0.02)), ("d", "5", day(2012, 1, 1), False, "POLYGON", *_square(-55, -12, 0.02)),
         ("e", "5", None, True, "POLYGON", *_square(-55, -12, 0.02)), ("f", "5", day(2012, 1, 1), True, "POINT_BUFFER", *_square(-55, -12, 0.02)),
-    ]
+    ]
     table = spark.createDataFrame(embargoes, f"embargo_key string, tax_id string, embargo_date date, is_active_embargo boolean, geom_source string, {SHAPE}")
     found = BR.deforestation_inside_embargo(alerts, table).collect()
     assert [tuple(r) for r in found] == [(1, day(2020, 1, 2), pytest.approx(_hectares(-55, -12, 0.01, 0.01)), 2, day(2012, 1, 1), ["7"])]
