@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Windows-1252 code points 0x80-0x9F read as Latin-1 control characters, and
@@ -19,6 +20,13 @@ from pyspark.sql import functions as F
 LATIN1_CONTROLS = "\x80\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x8b\x8c\x8e\x91\x92\x93\x94\x95\x96\x97\x98\x99\x9a\x9b\x9c\x9e\x9f"
 CP1252_CHARS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
 
+_WHOLE_LINE = "_whole_line"
+
+
+def split_fields(line: Column, sep: str) -> Column:
+    """The fields of a line, quotes and blanks kept; a separator inside quotes doesn't count."""
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf'{sep}("(?:[^"]|"")*+"[^{sep}]*+|[^{sep}]*+)'), F.lit(1))
+
 
 def normalise_header(name: str) -> str:
     """'Nº do Processo ' → 'n_do_processo': accents dropped, non-alphanumerics to '_'."""
@@ -51,3 +59,21 @@ def read_cp1252_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
     )
     df = _normalise_columns(df)
     return df.select(*[F.translate(F.col(c), LATIN1_CONTROLS, CP1252_CHARS).alias(c) for c in df.columns])
+
+
+def read_delivered_text(spark: SparkSession, paths: Sequence[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Files of one layout with a header, all as text: values unchanged, empty fields null.
+
+    A value may hold separators, quotes and line breaks if it is quoted.  Lines with
+    too few fields are filled up with nulls, those with too many are skipped.
+    ``encoding`` may also be ``windows-1252``.
+    """
+    western = encoding.lower() in ("windows-1252", "cp1252")
+    reader = spark.read.options(sep=sep, quote='"', escape='"', encoding="ISO-8859-1" if western else encoding, header=True, multiLine=True)
+    names = reader.csv(paths[0]).columns
+    schema = ", ".join(f"`{name}` string" for name in [*names, _WHOLE_LINE])
+    rows = reader.schema(schema).option("columnNameOfCorruptRecord", _WHOLE_LINE).csv(list(paths))
+    # Spark keeps the text of lines whose number of fields is wrong: only these are split again to count
+    rows = rows.where(F.col(_WHOLE_LINE).isNull() | (F.size(split_fields(F.col(_WHOLE_LINE), sep)) < len(names)))
+    value = lambda name: F.nullif(F.translate(F.col(f"`{name}`"), LATIN1_CONTROLS, CP1252_CHARS) if western else F.col(f"`{name}`"), F.lit(""))
+    return rows.select(*[value(name).alias(normalise_header(name.lstrip("\ufeff"))) for name in names])

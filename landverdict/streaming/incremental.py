@@ -56,9 +56,13 @@ class VersionedTable:
     def versions(self) -> list[str]:
         fs, jvm = self._fs()
         statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.root + "/v=*/_SUCCESS"))
-        if statuses is None:
-            return []
-        return sorted(st.getPath().getParent().getName() for st in statuses)
+        return sorted(st.getPath().getParent().getName() for st in statuses or [])
+
+    def _next_version(self) -> str:
+        """The name after the last one taken, be it by a write that never committed."""
+        fs, jvm = self._fs()
+        taken = [st.getPath().getName() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.root + "/v=*")) or []]
+        return f"v={max((int(name.split('=')[1]) for name in taken), default=0) + 1:06d}"
 
     def current_version(self) -> str | None:
         found = self.versions()
@@ -72,9 +76,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame, sort_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the next version; it becomes current when the write commits."""
-        current = self.current_version()
-        number = int(current.split("=")[1]) + 1 if current else 1
-        version = f"v={number:06d}"
+        version = self._next_version()
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         return version
