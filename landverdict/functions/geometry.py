@@ -273,16 +273,13 @@ def simplify_geometry(prefix: str, tolerance_m: float) -> Column:
 def _wkb_polygon(rings) -> bytes:
     parts = [pystruct.pack("<BII", 1, 3, len(rings))]
     for rx, ry in rings:
-        if rx[0] != rx[-1] or ry[0] != ry[-1]:
-            rx = np.append(rx, rx[0])
-            ry = np.append(ry, ry[0])
         parts.append(pystruct.pack("<I", rx.size))
         parts.append(np.column_stack([rx, ry]).astype("<f8").tobytes())
     return b"".join(parts)
 
 
 def wkt_to_wkb(text):
-    """ISO WKB (little-endian, 2-D) of a polygonal WKT, keeping polygon grouping."""
+    """ISO WKB (little-endian, 2-D) of a polygonal WKT: parts, rings and vertices as they stand, open rings left open."""
     parsed = parse_wkt_text(text)
     if parsed is None or parsed[2] is None:
         return None

@@ -390,12 +390,13 @@ def _ring_starts(ends):
 
 
 def intersects(ax, ay, aends, bx, by, bends):
-    """Closed intersection test: touching edges or corners count."""
+    """Closed intersection test in the plane of areas: touching edges or corners count."""
     if len(ax) == 0 or len(bx) == 0:
         return False
     ax, ay, bx, by = (np.asarray(v, dtype=float) for v in (ax, ay, bx, by))
     if ax.min() > bx.max() or bx.min() > ax.max() or ay.min() > by.max() or by.min() > ay.max():
         return False
+    ay, by = to_area_plane(ay), to_area_plane(by)
     ea, eb = edges(ax, ay, aends), edges(bx, by, bends)
     if segments_touch(ea, eb):
         return True
@@ -407,10 +408,10 @@ def intersects(ax, ay, aends, bx, by, bends):
 
 
 def contains_point(xs, ys, ends, px, py):
-    """Strict containment of one point (boundary excluded)."""
+    """Strict containment of one point (boundary excluded), edges straight in the plane of areas."""
     if len(xs) == 0:
         return False
-    return bool(point_in_fill([px], [py], edges(xs, ys, ends), strict=True)[0])
+    return bool(point_in_fill([px], to_area_plane([py]), edges(xs, to_area_plane(ys), ends), strict=True)[0])
 
 
 def distance_point_m(xs, ys, ends, px, py):

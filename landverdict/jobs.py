@@ -32,6 +32,7 @@ from .plans import staging as S
 from .plans import verdict as V
 from .plans import zonal as Z
 from .plans.pipeline import Pipeline
+from .sources import deliveries as DL
 from .sources import ingest as ING
 from .sources.landing import SCHEMAS, Landing, table_path
 from .sources.point_files import read_points
@@ -40,6 +41,10 @@ from .streaming.incremental import VersionedTable
 from .streaming.workspace import fresh_folder, work_root
 
 
+# what tells the landed alert tables apart, as in sources/deliveries.py
+LANDED_ALERTS = {"alert_crossings": [("codsicar",)], "alert_shapes": [("alertid",), ("geometry_wkt",)]}
+
+
 def _landing(spark, d):
     return Landing(spark, d)
 
@@ -523,8 +528,22 @@ def geo_export_wkb(spark: SparkSession, d: str) -> DataFrame:
     return RP.geo_export_wkb(P.verdict.select(*V.VERDICT_COLUMNS), S.stage_parcels(P.landing.parcel_register))
 
 
+def geo_file_export(spark: SparkSession, d: str) -> DataFrame:
+    """Write the verdict with parcel outlines as geo files that map tools open, and read back outlines and status."""
+    P = Pipeline(spark, d)
+    folder = fresh_folder(work_root(spark), "geo-export")
+    RP.write_geo_file(P.verdict.select(*V.VERDICT_COLUMNS), S.stage_parcels(P.landing.parcel_register), folder)
+    return spark.read.parquet(folder).select("property_id", "final_eligibility_status", "area_ha", "embargo_date", "geometry")
+
+
 # ingestion
 
+def uploaded_points_verdict(spark: SparkSession, d: str) -> DataFrame:
+    """For every point of the uploaded files, the parcel it lies in and that parcel's verdict."""
+    P = Pipeline(spark, d)
+    return LK.uploaded_points_verdict(read_points(spark.read.parquet(table_path(d, "point_uploads"))), P.parcels, P.verdict, P.p)
+
+
 def lookup_points_from_csv(spark: SparkSession, d: str) -> DataFrame:
     """Points of all uploaded text files with the largest parcel that contains each."""
     P = Pipeline(spark, d)
@@ -537,14 +556,11 @@ def loaded_file_manifest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def route_by_columns(spark: SparkSession, d: str) -> DataFrame:
-    """Landed alert files routed to their table by column set, with row counts."""
-    paths = [table_path(d, "alert_shapes"), table_path(d, "alert_crossings")]
-    routes = ING.route_by_columns(spark, paths)
-    loaded = ING.load_routed(spark, routes)
-    counts = spark.createDataFrame(
-        [(name, df.count()) for name, df in loaded.items()], "target_table string, rows bigint"
+    """Landed alert files with the table that their columns tell, and their rows, read from the files' footers."""
+    files = DL.recognised_files(spark, [table_path(d, "alert_shapes"), table_path(d, "alert_crossings")], LANDED_ALERTS)
+    return files.select(
+        F.col("path").alias("source_file"), F.coalesce("target", F.lit("REJECTED")).alias("target_table"), F.array_join(F.array_sort("columns"), ",").alias("column_set"), "rows"
     )
-    return routes.join(counts, "target_table", "left")
 
 
 def landing_stream_crossings(spark: SparkSession, d: str, rebuild_verdict: bool = True, state: str | None = None) -> DataFrame:

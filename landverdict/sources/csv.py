@@ -25,7 +25,7 @@ _WHOLE_LINE = "_whole_line"
 
 def split_fields(line: Column, sep: str) -> Column:
     """The fields of a line, quotes and blanks kept; a separator inside quotes doesn't count."""
-    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf'{sep}("(?:[^"]|"")*+"[^{sep}]*+|[^{sep}]*+)'), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf'{sep}("[^"]*+(?:""[^"]*+)*+"[^{sep}]*+|[^{sep}]*+)'), F.lit(1))
 
 
 def normalise_header(name: str) -> str:

@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from ..streaming.incremental import VersionedTable
 from .csv import read_delivered_text
@@ -39,7 +40,7 @@ class GrowingTable(VersionedTable):
         return self.spark.read.option("mergeSchema", True).parquet(*loads) if loads else None
 
 
-@pandas_udf("columns array<string>, layout string, rows long")
+@pandas_udf(StructType().add("columns", ArrayType(StringType())).add("layout", StringType()).add("rows", LongType()))
 def _footer(tails: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Column names, names with types, and row count from the last bytes of Parquet files; no columns for other files."""
 
@@ -119,14 +120,17 @@ def load_recognised(files: DataFrame, tables: Mapping[str, GrowingTable]) -> Non
         table.publish(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
 
-def load_text(spark: SparkSession, paths: str | Sequence[str], table: GrowingTable, sep: str = ",", encoding: str = "UTF-8") -> None:
+def load_text(
+    spark: SparkSession, paths: str | Sequence[str], table: GrowingTable, sep: str = ",", encoding: str = "UTF-8", known_by: Sequence[str] = ("file_hash",)
+) -> None:
     """Add delivered text files to a table, as text, under lower-case names.
 
-    A file is known by its name and content: delivered again it adds nothing.  All
-    files of one call have the same columns in the same order.
+    A file that the table holds adds nothing.  It is known by its content, or, with
+    ``source_filename`` in ``known_by``, by name and content together.  All files
+    of one call have the same columns in the same order.
     """
     files = delivered_files(spark, paths).drop("content")
-    new = _not_loaded(files, table, ["file_hash", "source_filename"]).collect()
+    new = _not_loaded(files, table, known_by).collect()
     if new:
         table.publish(_stamped(read_delivered_text(spark, [file.path for file in new], sep, encoding), spark.createDataFrame(new)))
 

@@ -1,11 +1,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from landverdict.plans.lookup import lookup_response, point_lookup
+from landverdict.plans.lookup import lookup_response, point_lookup, uploaded_points_verdict
 from landverdict.sources.csv import normalise_header, read_cp1252_csv, read_register_csv
-from landverdict.sources.ingest import land_new_files, route_by_columns
+from landverdict.sources.deliveries import GrowingTable, filled_columns, load_recognised, load_text, recognised_files
 from landverdict.sources.point_files import read_points
 
 
@@ -43,7 +45,7 @@ def test_points_of_uploaded_files(spark):
     ]
     table = spark.createDataFrame(files, "file_id long, content string")
     found = read_points(table).collect()
-    assert sorted((r.reference_id, r.lat, r.lon) for r in found if r.file_id == 1) == [("1:1", -9.6, -55.2), ("A", -9.5, -55.1)]
+    assert sorted((r.reference_id, r.lat, r.lon) for r in found if r.file_id == 1) == [("1:2", -9.6, -55.2), ("A", -9.5, -55.1)]
     assert sorted(round(-r.lat * 10_000) for r in found if r.file_id == 2) == list(range(90_000, 92_000))
     assert {r.file_id for r in found} == {1, 2} and len({r.point_key for r in found}) == len(found)
     assert read_points(table, max_rows=3).where("file_id = 2").count() == 3
@@ -57,28 +59,75 @@ def test_points_of_files_with_many_columns(spark):
         (2, ";".join([*names, "coords"]) + "\n" + ";".join([*values, ' "-11.5; -51.5" '])),
     ]
     found = {r.file_id: (r.reference_id, r.lat, r.lon) for r in read_points(spark.createDataFrame(files, "file_id long, content string")).collect()}
-    assert found == {1: ('Farm "A", north', -10.5, -50.25), 2: ("2:0", -11.5, -51.5)}
+    assert found == {1: ('Farm "A", north', -10.5, -50.25), 2: ("2:1", -11.5, -51.5)}
 
 
-def test_land_new_files_skips_loaded_hashes(spark):
+def test_points_keep_names_and_lines_as_given(spark):
+    text = 'x;property_alias;GRAU_LAT,LATITUDE;Log\n;" A ";-1,5;2\n \t\n;;91;2\n;  ;1.5f;2\n;B;-.5;+2.\n'
+    found = read_points(spark.createDataFrame([(1, text)], "file_id long, content string")).collect()
+    assert [(r.line, r.alias, r.lat, r.lon) for r in found] == [(1, " A ", -1.5, 2.0), (4, "B", -0.5, 2.0)]
+
+
+def test_text_load_skips_loaded_content(spark):
     incoming = tempfile.mkdtemp(prefix="incoming-")
-    target = os.path.join(tempfile.mkdtemp(prefix="landed-"), "table")
+    table = GrowingTable(spark, os.path.join(tempfile.mkdtemp(prefix="landed-"), "table"))
     _write(incoming, "f1.csv", b"k,v\n1,a\n2,b\n")
-    first = land_new_files(spark, spark.read.option("header", True).csv(incoming), None, target)
-    assert first.count() == 2
+    _write(incoming, "f1_twin.csv", b"k,v\n1,a\n2,b\n")  # the same bytes twice in one delivery
+    load_text(spark, incoming, table)
+    assert table.read().count() == 2
     _write(incoming, "f2.csv", b"k,v\n3,c\n")
-    _write(incoming, "f1_copy.csv", b"k,v\n1,a\n2,b\n")  # same bytes as f1, a repeated delivery
-    loaded = spark.read.parquet(target)
-    second = land_new_files(spark, spark.read.option("header", True).csv(incoming), loaded, target)
-    assert sorted(r.k for r in second.collect()) == ["3"]
-    landed = spark.read.parquet(target)
-    assert landed.count() == 3 and landed.filter(F.col("source_filename").isNull()).count() == 0
-
-
-def test_route_by_columns_first_rule_wins(spark, sf001):
-    paths = [os.path.join(sf001, n) for n in ("alert_shapes.parquet", "alert_crossings.parquet", "biome_shapes.parquet")]
-    got = {os.path.basename(r.source_file): r.target_table for r in route_by_columns(spark, paths).collect()}
-    assert got == {"alert_shapes.parquet": "alert_shapes", "alert_crossings.parquet": "alert_crossings", "biome_shapes.parquet": "REJECTED"}
+    _write(incoming, "f1_copy.csv", b"k,v\n1,a\n2,b\n")
+    load_text(spark, incoming, table)
+    load_text(spark, incoming, table)
+    assert sorted(r.k for r in table.read().collect()) == ["1", "2", "3"] and len(table.versions()) == 2
+    assert table.read().filter(F.col("source_filename").isNull() | F.col("ingested_at").isNull()).count() == 0
+
+
+def test_text_load_keeps_values_and_skips_broken_lines(spark):
+    incoming = tempfile.mkdtemp(prefix="incoming-")
+    # made-up rows: a quoted line break, doubled quotes, blanks at the ends, a short line, and lines with one and two fields too many
+    rows = b'ID;NAME;NOTE\n1;" Jos\xe9 ""\x93x\x94""; ";"two\nlines"\n2\n3;"a;b"\n4;a;b;\n5;a;b;;"c"\n6;;"\\"\n'
+    _write(incoming, "list", rows)
+    table = GrowingTable(spark, os.path.join(tempfile.mkdtemp(prefix="landed-"), "table"))
+    load_text(spark, incoming, table, ";", "windows-1252")
+    found = sorted(tuple(r) for r in table.read().select("id", "name", "note").collect())
+    assert found == [("1", ' José "“x”"; ', "two\nlines"), ("2", None, None), ("3", "a;b", None), ("6", None, "\\")]
+    figures = {r.column_name: (r.rows, r.filled, r.characters) for r in filled_columns(table.read()).collect()}
+    assert figures == {"id": (4, 4, 4), "name": (4, 2, 16), "note": (4, 2, 10)}
+
+
+def test_recognised_files_go_to_their_table_once(spark):
+    incoming, root = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="landed-")
+    tables = {"crossings": GrowingTable(spark, f"{root}/crossings"), "alerts": GrowingTable(spark, f"{root}/alerts")}
+    files = {
+        "a1": pa.table({"AlertId": [1, 2, 2], "Geometry": ["x", "y", "y"]}), "a2": pa.table({"alerta_id": ["3"], "geom": ["z"]}),
+        "c1": pa.table({"alertid": ["1"], "geom": ["x"], "cod_sigef": ["P"]}), "other": pa.table({"alertid": ["1"], "area": [2.5]}),
+        "nothing": pa.table({"alertid": pa.array([], pa.string()), "geom": pa.array([], pa.string())}),
+    }
+    for name, rows in files.items():
+        for copy in ("", " copy"):  # a blank in the name, as people leave it
+            pq.write_table(rows, f"{incoming}/{name}{copy}.parquet")
+    _write(incoming, "letter.txt", b"no table at all")
+    found = recognised_files(spark, incoming)
+    targets = {r.source_filename.split(".")[0]: r.target for r in found.collect() if "copy" not in r.source_filename}
+    assert targets == {"a1": "alerts", "a2": "alerts", "c1": "crossings", "other": None, "nothing": "alerts", "letter": None}
+    os.makedirs(f"{root}/alerts/v=000001")  # left behind by a load that was stopped half-way
+    for _ in range(2):
+        load_recognised(found, tables)
+        assert tables["crossings"].read().count() == 1
+        assert sorted((r.alertid or r.alerta_id, r.geometry or r.geom) for r in tables["alerts"].read().collect()) == [("1", "x"), ("2", "y"), ("2", "y"), ("3", "z")]
+
+
+def test_uploaded_points_get_the_verdict_of_their_largest_parcel(spark):
+    shape = "property_id string, xs array<double>, ys array<double>, ends array<int>, xmin double, ymin double, xmax double, ymax double, area_ha double, city string"
+    square = lambda name, size, area: (name, [0.0, size, size, 0.0], [0.0, 0.0, size, size], [4], 0.0, 0.0, size, size, area, "X")
+    parcels = spark.createDataFrame([square("C", 2.0, 9.0), square("B", 2.0, 9.0), square("A", 1.0, 1.0)], shape)
+    verdict = spark.createDataFrame([("B", "ELIGIBLE"), ("A", "NOT ELIGIBLE")], "property_id string, final_eligibility_status string")
+    files = spark.createDataFrame([(7, "property_alias,lat,lon\np,0.5,0.5\np,0.5,0.5\n,0,0.5\nq,5,5\n")], "file_id long, content string")
+    found = sorted(tuple(r) for r in uploaded_points_verdict(read_points(files), parcels, verdict).collect())
+    assert found == [
+        (7, 1, "p", 0.5, 0.5, "B", 9.0, "ELIGIBLE"), (7, 2, "p", 0.5, 0.5, "B", 9.0, "ELIGIBLE"), (7, 3, None, 0.0, 0.5, None, None, None), (7, 4, "q", 5.0, 5.0, None, None, None)
+    ]
 
 
 def test_lookup_response_nests_the_verdict(spark):
