@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup sketch: every paragraph digest goes
 into three of 24 cells, and a cell keeps how many it got, their exclusive or and
 that of their check hashes.  Subtracting the cells of two versions removes what
 they share; cells with one digest left are peeled off until nothing remains.
-Where that fails, the digests are dealt out over four times the cells and those
+Where that fails, the digests are dealt out over eight times the cells and those
 are subtracted and peeled in turn.  All of it runs as SQL expressions inside a row.
 """
 
@@ -20,7 +20,7 @@ from landverdict.llm.tables import column
 PARAGRAPH_WORDS = 8
 _TABLES, _CELLS = 3, 8  # cells in each table; a digest has one in each
 _ROUNDS = 12
-_SPLITS = 24  # of four ways each, by the digests' bits from 16 on
+_SPLITS = 16  # of eight ways each, by the digests' bits from 16 on
 _NONE = "cast(array() as array<bigint>)"
 
 
@@ -116,12 +116,12 @@ def differing(old: Column, new: Column, old_cells: Column, new_cells: Column) ->
 
         def sort_out(results: Column) -> Column:
             clear = lambda one: F.size(one["got"]["left"]) == 0
-            quarter = lambda digests, part: F.filter(digests, lambda d: F.call_function("shiftright", d, split * 2 + 16).bitwiseAND(F.lit(3)) == part)
-            both = lambda own, part: F.struct(quarter(own["old"], part).alias("old"), quarter(own["new"], part).alias("new"))
+            dealt = lambda digests, part: F.filter(digests, lambda d: F.call_function("shiftright", d, split * 3 + 16).bitwiseAND(F.lit(7)) == part)
+            both = lambda own, part: F.struct(dealt(own["old"], part).alias("old"), dealt(own["new"], part).alias("new"))
             again = F.flatten(
                 F.transform(
                     F.filter(results, lambda one: ~clear(one)),
-                    lambda one: F.transform(F.sequence(F.lit(0), F.lit(3)), lambda part: _let(both(one["own"], part), lambda g: _group(g["old"], g["new"], sketch(g["old"]), sketch(g["new"])))),
+                    lambda one: F.transform(F.sequence(F.lit(0), F.lit(7)), lambda part: _let(both(one["own"], part), lambda g: _group(g["old"], g["new"], sketch(g["old"]), sketch(g["new"])))),
                 )
             )
             ready = F.filter(results, clear)
