@@ -3,6 +3,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from landverdict.functions import geometry as G
 from landverdict.functions import kernels as K
 from landverdict.operators import spatial as SP
 
@@ -99,3 +100,24 @@ def test_union_area_job_matches_kernel(spark):
     row = margin_zone_union_area(parcels, zones).collect()[0]
     want = K.geometry_measures(np.array([0.002, 0.008, 0.008, 0.002]), np.array([0.0, 0.0, 0.01, 0.01]), [4])[0]
     assert row.zone_count == 2 and abs(row.margin_area_ha - want) < 1e-9
+
+
+def test_pairs_are_not_shuffled_with_their_outlines(spark):
+    for pairs in (SP.overlay_join, SP.intersects_join):
+        plan = pairs(shapes(spark, LEFT), shapes(spark, RIGHT), "id", "id", 0.1)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan[: plan.index("Exchange")]
+
+
+def test_column_kernels_equal_the_single_pair_kernels(spark):
+    rng = np.random.default_rng(5)
+    rows = [(n, *(v for _ in "ab" for v in (rng.uniform(-55, -54, 6).tolist(), rng.uniform(-12, -11, 6).tolist(), [3, 6]))) for n in range(40)]
+    rows.append((40, None, None, None, *rows[0][4:]))
+    names = ("ax", "ay", "ae", "bx", "by", "be")
+    df = spark.createDataFrame(rows, "n long, ax array<double>, ay array<double>, ae array<int>, bx array<double>, by array<double>, be array<int>")
+    found = df.select("n", G.geometries_intersect(*names).alias("hit"), G.intersection_area_ha(*names).alias("ha"), G.meeting_area_ha(*names).alias("meeting")).orderBy("n").collect()
+    for row, (_, *sides) in zip(found[:40], rows, strict=False):
+        pair = [np.array(side) for side in sides]
+        area = K.intersection_area_ha(*pair)
+        assert row.hit == bool(K.intersects(*pair)) and abs(row.ha - area) < 1e-6
+        assert (row.meeting is not None) == row.hit and abs((row.meeting or 0) - area) < 1e-6
+    assert found[40].hit is None and found[40].meeting is None
