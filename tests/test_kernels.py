@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landverdict.functions import kernels as K
+from landverdict.functions import pairs as P
 
 R = K.EARTH_RADIUS_M
 
@@ -116,3 +117,31 @@ def test_simplify_keeps_shape_within_tolerance():
     a0 = K.geometry_measures(xs, ys, ends)[0]
     a1 = K.geometry_measures(sx, sy, se)[0]
     assert abs(a0 - a1) / a0 < 0.01
+
+
+def _measured(shapes):
+    joined = [np.concatenate([np.asarray(shape[k], float) for shape in shapes]) for k in (0, 1)]
+    sizes, rings = (np.array([len(shape[k]) for shape in shapes]) for k in (0, 2))
+    return P.measures(*joined, sizes, np.concatenate([shape[2] for shape in shapes]), rings)
+
+
+def test_outlines_measured_together_agree_with_the_sweep():
+    turn = np.linspace(0, 2 * np.pi, 400)
+    shapes = [
+        ([0, 1, 1, 0, 0], [5, 5, 6, 6, 5], [5]),
+        ([0, 1, 0], [-3, -3, -2], [3]),  # open
+        ([0, 2, 2, 0, 0], [0, 2, 0, 2, 0], [5]),  # crosses itself
+        ([0, 1, 1, 0, 0, 1, 1, 0, 0], [0, 0, 1, 1, 0, 0, 1, 1, 0], [9]),  # drawn twice: nothing is filled
+        ([0, 4, 4, 0, 0, 1, 2, 2, 1, 1], [0, 0, 4, 4, 0, 1, 1, 2, 2, 1], [5, 10]),  # with a hole
+        ([0, 2, 2, 2, 0, 0], [0, 0, 3, 2, 2, 0], [6]),  # with a spike
+        ([0, 1, 2, 0], [0, 0, 0, 0], [4]),  # flat
+        (np.cos(turn), np.sin(turn), [400]),
+    ]
+    for k, (area, lon, lat) in enumerate(zip(*_measured(shapes), strict=True)):
+        assert np.allclose([area, lon, lat], K.geometry_measures(*shapes[k]), rtol=1e-9, atol=1e-9, equal_nan=True), k
+
+
+def test_plain_rings_need_no_sweep(monkeypatch):
+    monkeypatch.setattr(K, "geometry_measures", None)
+    area, lon, _ = _measured([([k, k + 1, k + 1, k, k], [5, 5, 6, 6, 5], [5]) for k in range(50)])
+    assert np.allclose(area, area[0]) and np.allclose(lon, np.arange(50) + 0.5)
