@@ -52,6 +52,15 @@ def test_shared_sloping_edges_share_no_area():
             assert K.intersection_area_ha(*one.T, [3], *other.T, [3]) == 0
 
 
+def test_only_pieces_whose_boxes_meet_are_measured(spark):
+    farms = [(n, *_square(-55.099 + 0.01 * (n % 9), -12.099 + 0.01 * (n // 9), 0.004)) for n in range(81)]
+    left, right = (spark.createDataFrame(farms, f"{key} long, {SHAPE}") for key in "ab")
+    pairs = PC.piece_pairs(left, right, ["a"], ["b"], 0.1)
+    assert sorted((r.a, r.b) for r in pairs.collect()) == [(n, n) for n in range(81)]
+    near = PC.pieces_near(PC.cut_to_cells(right, ["b"], 0.1), PC.cut_to_cells(left, ["a"], 0.1), "a")
+    assert sorted(r.a for r in near.collect()) == list(range(81))
+
+
 def test_overlap_areas_equal_whole_outlines(spark):
     rng = np.random.default_rng(2)
     shapes = [(n, rng.uniform(-55.3, -55, 6).tolist(), rng.uniform(-12.3, -12, 6).tolist(), [3, 6]) for n in range(24)]
