@@ -19,11 +19,6 @@ def drawn_embargoes(embargo_geoms: DataFrame) -> DataFrame:
     return embargo_geoms.where((F.col("geom_source") == "POLYGON") & F.col("is_active_embargo"))
 
 
-def _in_cells_of(pieces: DataFrame, own: DataFrame, key: str) -> DataFrame:
-    """Pieces for each ``key`` that has a piece in the same cell."""
-    return pieces.join(own.select(key, "cell"), "cell")
-
-
 def deforestation_inside_embargo(alerts: DataFrame, embargo_geoms: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Alerts detected after an embargo began on land inside it: area broken (counted once), embargoes, first date and tax ids."""
     dated = drawn_embargoes(embargo_geoms).where("embargo_date is not null")
@@ -65,10 +60,10 @@ def redrawn_parcels(parcel_register: DataFrame, embargo_geoms: DataFrame, alerts
     own = materialize(PC.cut_to_cells(parsed, ["property_id", "role"], p.fine_cell_deg))
     known = own.where("role = 'present'").select("property_id").distinct()  # without a present outline nothing can be told
     own = own.join(known, "property_id", "left_semi")
-    cells = own.select("property_id", "cell").distinct()
+    earlier = own.where("role = 'earlier'")
     recent = alerts.where(F.col("detection_date") >= F.lit(p.cutoff_date))
     over = [
-        _in_cells_of(PC.cut_to_cells(shapes, [key], p.fine_cell_deg).drop(key), cells, "property_id").withColumn("role", F.lit(role))
+        PC.pieces_near(PC.cut_to_cells(shapes, [key], p.fine_cell_deg), earlier, "property_id").withColumn("role", F.lit(role))
         for shapes, key, role in ((drawn_embargoes(embargo_geoms), "embargo_key", "embargo"), (recent, "alert_id", "cleared"))
     ]
     measures = {"dropped_ha": _dropped(), "dropped_embargo_ha": _dropped("embargo"), "dropped_deforested_ha": _dropped("cleared")}
