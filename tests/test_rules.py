@@ -97,6 +97,20 @@ def test_neighbour_contamination_touching_blocked_only(spark):
     assert got == {"p1": ("MAPBIOMAS", 1), "p3": ("MAPBIOMAS", 1)}
 
 
+def test_neighbours_are_counted_where_they_meet(spark):
+    square = lambda i, x: (i, [x, x + 1, x + 1, x, x], [0.0, 0.0, 1.0, 1.0, 0.0], [5], x, 0.0, x + 1, 1.0)
+    parcels = spark.createDataFrame(
+        [square("p1", 0.0), square("p2", 1.0), square("p3", 1.0), square("p4", 0.5)],
+        "property_id string, xs array<double>, ys array<double>, ends array<int>, xmin double, ymin double, xmax double, ymax double",
+    )
+    tagged = spark.createDataFrame([("p1", ""), ("p2", "IBAMA"), ("p3", "IBAMA"), ("p4", "SOCIAL")], "property_id string, internal_risks_found string")
+    found = V.neighbour_contamination(tagged, parcels)
+    got = {x.property_id: (x.neighbor_statuses, x.neighbour_count) for x in found.collect()}
+    assert got == {"p1": ("IBAMA e SOCIAL", 3), "p2": ("IBAMA e SOCIAL", 2), "p3": ("IBAMA e SOCIAL", 2), "p4": ("IBAMA", 2)}
+    # one join brings the outlines of blocked parcels, one pairs them: the pairs themselves join nothing
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_name_bridge_gram_join_equals_theta_join(spark):
     # made-up farm names and tax ids for the test
     labor = spark.createDataFrame(
